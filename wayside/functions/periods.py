@@ -48,3 +48,14 @@ def calendar_years(spark: SparkSession, first: int = 1600, last: int = 2030) ->
         century_start("calendar_year").alias("century_start"),
         decade_label("calendar_year").alias("decade_label"),
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date in UTC of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of the calendar month of a date or local timestamp."""
+    return F.trunc(F.to_date(_col(ts)), "month")

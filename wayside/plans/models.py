@@ -7,7 +7,7 @@ parsed once per record, filters reach the scans, unused columns are pruned).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.functions import (
@@ -293,3 +293,20 @@ def user_record_stats_wide(long: DataFrame, census_label: str = CENSUS_LABEL,
     wide = long.groupBy("create_user_id").agg(*cols, other, cen)
     total = sum((F.col(c) for c in (*named, "typ_other", census_label)), F.lit(0))
     return wide.withColumn("total", total.cast("long"))
+
+
+def mentions_in_record(persons_col: str = "Persons") -> Column:
+    """Number of person mentions a record's list yields, counted in place.
+
+    Applies the same element rules as ``persons`` (objects only, last name
+    neither NULL nor ``''``) with a higher-order filter over the parsed
+    list, so per-record counts need no explode and regrouping.
+    """
+    people = json_array(persons_col)
+
+    def counted(e: Column) -> Column:
+        last = field_text(e, "LastName")
+        return is_object(e) & last.isNotNull() & (last != "")
+
+    listed = F.col(persons_col).isNotNull() & (F.col(persons_col) != "[]") & people.isNotNull()
+    return F.when(listed, F.size(F.filter(people, counted))).otherwise(F.lit(0))
