@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside import schemas
-from wayside.operators.regions import assign_regions, count_by_region, enabled_boxes
+from wayside.operators import regions
 from wayside.operators.upsert import apply_versions
 from wayside.operators.watermark import last_cursor, last_cursor_value
 from wayside.plans import ingest, links, marts, models, osm_audit, reports
@@ -223,10 +223,10 @@ def _assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     pts = ingest.wayside_nodes(t.osm_nodes, _cursor(spark, tables_dir))
     pts = pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return assign_regions(pts, enabled_boxes(t.region_boxes))
+    return regions.assign_regions(pts, regions.enabled_boxes(t.region_boxes))
 
 
-def assign_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected map points per enabled fetch region containing them."""
     return _assigned(spark, tables_dir).select("id", "lat", "lon", "voivodeship", "ordinal")
 
@@ -234,7 +234,7 @@ def assign_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_nodes_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected map points per enabled fetch region, zeros included."""
     t = Tables(spark, tables_dir)
-    return count_by_region(_assigned(spark, tables_dir), enabled_boxes(t.region_boxes), "node_count")
+    return regions.count_by_region(_assigned(spark, tables_dir), regions.enabled_boxes(t.region_boxes), "node_count")
 
 
 def bootstrap_osm_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file is one SELECT over the stored tables registered
 as views under their table names. A file may use another model's result as a
-subquery by writing ``{{other_name}}``; ``reference_sql`` inlines it.
+subquery by writing ``{{other_name}}``; ``reference_sql`` inlines it. Files
+whose name starts with ``_`` are shared parts, not models.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 def names() -> list[str]:
     """Models that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def reference_sql(name: str) -> str:
