@@ -83,8 +83,8 @@ def apply_versions(target: DataFrame | None, versions: DataFrame, key: str = "_u
     n_keys = batch_keys.count()
     if n_keys <= broadcast_keys:
         k = F.broadcast(batch_keys)
-        untouched = target.select(*cols).join(k, key, "left_anti")
-        touched = t.join(k, key, "left_semi")
+        untouched = target.select(*cols).join(k, key, "left_anti").select(*cols)
+        touched = t.join(k, key, "left_semi").select(*t.columns)
         return untouched.unionByName(_fold(touched.unionByName(v), key, version, immutable, cols))
     return _fold(t.unionByName(v), key, version, immutable, cols)
 
