@@ -24,6 +24,7 @@ from wayside.sources.payloads import STATUS_INVALID, distinct_payloads, flatten_
     parse_payloads, validate_payloads
 from wayside.sources.store import AppendLog, SnapshotTable
 from wayside.sources.tables import Tables
+from wayside.streaming import monitor, object_stream, payload_stream
 
 # Region reported by the single-region map layer and coverage audit.
 MAP_REGION = "gorzanskie"
@@ -476,3 +477,47 @@ def app_vs_osm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model rebuilt from the stored tables and published, with rows per model."""
     return marts.rebuild_marts(Tables(spark, tables_dir), work_folder(spark, "marts"), MAP_REGION)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+def run_object_stream(spark: SparkSession, tables_dir: str, source: str, pattern: str | None, folder: str,
+                      max_files_per_trigger: int | None = None, after_write=None) -> object_stream.StreamRun:
+    """The change-feed stream from ``source`` into a copy of the stored records under ``folder``."""
+    return object_stream.upsert_object_stream(
+        spark, source, pattern, _objects_seeded(spark, tables_dir, folder), f"{folder}/checkpoint",
+        AppendLog(spark, f"{folder}/applied_days"), max_files_per_trigger=max_files_per_trigger,
+        after_write=after_write)
+
+
+def upsert_object_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed change feed applied as a stream, landing day after landing day."""
+    return run_object_stream(spark, tables_dir, tables_dir, "object_changes.parquet",
+                             work_folder(spark, "object_stream")).table
+
+
+def death_timeline_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per decade and age band over the records after the change feed is applied."""
+    records = upsert_object_stream(spark, tables_dir)
+    return models.death_timeline(models.death_periods(models.persons(records)))
+
+
+def landed_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, keys and new keys of the change feed per landing day, from a stream."""
+    t = Tables(spark, tables_dir)
+    folder = work_folder(spark, "landed_changes")
+    return monitor.landed_changes_per_day(spark, tables_dir, "object_changes.parquet", t.objects, f"{folder}/state",
+                                          f"{folder}/checkpoint")
+
+
+def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses merged into the stored map points as a stream, fetch day by fetch day."""
+    t = Tables(spark, tables_dir)
+    folder = work_folder(spark, "osm_payload_stream")
+    target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects"))
+    log = AppendLog(spark, f"{folder}/sync_log")
+    return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes, target, log,
+                                                    SnapshotTable(spark, f"{folder}/quarantine"),
+                                                    f"{folder}/checkpoint")

@@ -62,7 +62,7 @@ def _fold(rows: DataFrame, key: str, version: str, immutable: Sequence[str], col
 
 def apply_versions(target: DataFrame | None, versions: DataFrame, key: str = "_uid", version: str = "_updatedAt",
                    immutable: Sequence[str] = ("_createdAt",), step: str | None = None,
-                   broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
+                   broadcast_keys: int = DEFAULT_BROADCAST_KEYS, key_count: int | None = None) -> DataFrame:
     """Merge ``versions`` into ``target`` under the record rule (see module doc).
 
     ``versions`` holds at most one row per key and ``step`` (batches applied
@@ -71,7 +71,8 @@ def apply_versions(target: DataFrame | None, versions: DataFrame, key: str = "_u
     columns in order. When the batch touches at most ``broadcast_keys``
     keys, its key set is broadcast and untouched stored rows pass through
     without a shuffle; otherwise stored and batch rows are co-partitioned by
-    key.
+    key. ``key_count`` passes the number of distinct batch keys when the
+    caller already knows it.
     """
     cols = target.columns if target is not None else [c for c in versions.columns if c != step]
     v = versions.select(*[F.col(f"`{c}`") for c in cols],
@@ -80,7 +81,7 @@ def apply_versions(target: DataFrame | None, versions: DataFrame, key: str = "_u
         return _fold(v, key, version, immutable, cols)
     t = target.select(*[F.col(f"`{c}`") for c in cols], F.lit(0).cast("long").alias("_step"))
     batch_keys = versions.select(key).distinct()
-    n_keys = batch_keys.count()
+    n_keys = batch_keys.count() if key_count is None else key_count
     if n_keys <= broadcast_keys:
         k = F.broadcast(batch_keys)
         untouched = target.select(*cols).join(k, key, "left_anti").select(*cols)

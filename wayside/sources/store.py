@@ -41,7 +41,8 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def committed_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(version, folder)`` of every committed snapshot under ``root``, oldest first."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -71,7 +72,7 @@ class SnapshotTable:
         self.schema = schema
 
     def versions(self) -> list[tuple[int, str]]:
-        return _committed_versions(self.spark, self.root)
+        return committed_snapshots(self.spark, self.root)
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -122,7 +123,7 @@ class AppendLog:
         self.schema = schema
 
     def parts(self) -> list[str]:
-        paths = [p for _, p in _committed_versions(self.spark, self.root)]
+        paths = [p for _, p in committed_snapshots(self.spark, self.root)]
         if self.seed and path_exists(self.spark, self.seed):
             paths.insert(0, self.seed)
         return paths
@@ -137,9 +138,14 @@ class AppendLog:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*parts)
 
-    def append(self, df: DataFrame) -> str:
-        versions = _committed_versions(self.spark, self.root)
-        version = versions[-1][0] + 1 if versions else 1
+    def has_version(self, version: int) -> bool:
+        return any(v == version for v, _ in committed_snapshots(self.spark, self.root))
+
+    def append(self, df: DataFrame, version: int | None = None) -> str:
+        """Append ``df`` as part ``version`` (default: the next one) and return its folder."""
+        if version is None:
+            versions = committed_snapshots(self.spark, self.root)
+            version = versions[-1][0] + 1 if versions else 1
         path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return path
