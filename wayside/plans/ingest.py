@@ -113,7 +113,7 @@ def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTabl
     staged = staging.read()
     reduced = reduce_batch(staged, spec)
     if exists:
-        merged = apply_versions(current.select(*spec.schema.fieldNames()), reduced, spec.key, spec.version,
+        merged = apply_versions(schemas.conform(current, spec.schema), reduced, spec.key, spec.version,
                                 spec.immutable)
         target.write(merged)
         return LoadResult(target.read(), n, "incremental", True, steps + ["stage", "merge"])
