@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space for Java regular expressions: ASCII white space, vertical
-# tab, next line (U+0085) and every Unicode separator, no-break space included.
-WHITE_SPACE = r"[\s\x0B\x{85}\p{Z}]"
+# Unicode white space: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Trim leading and trailing Unicode white space; ``''`` stays ``''``."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

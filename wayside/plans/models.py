@@ -35,6 +35,7 @@ from wayside.functions import (
 )
 from wayside.functions.geo import EARTH_RADIUS_M
 from wayside.operators.radius_join import DEFAULT_HOT_CELL_ROWS, radius_join
+from wayside.session import spread
 
 # Record types that are wayside shrines and crosses.
 SHRINE_TYPES = (1, 5)
@@ -89,20 +90,26 @@ def shrines(objects: DataFrame, types: tuple[int, int] = SHRINE_TYPES, keep: tup
             .where(F.col("custom_document_type_id").between(*types)))
 
 
-def person_mentions(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def person_mentions(objects: DataFrame, keep: tuple[str, ...] = (), objects_only: bool = True) -> DataFrame:
     """Raw person mentions: one row per JSON object in a record's person list.
 
     Records whose list is NULL or ``'[]'`` are skipped before parsing; text
     that is not a JSON array gives nothing and elements that are not objects
     are dropped. Columns: ``_uid``, ``Address``, ``GeoLat``, ``GeoLon``, each
-    person key as text (``FirstName`` ...), plus ``keep``.
+    person key as text (``FirstName`` ...), plus ``keep``. With
+    ``objects_only=False`` the object test is left to the caller: a key read
+    from a non-object element is always NULL, so a filter on a required key
+    drops such elements anyway.
     """
-    recs = (objects
-            .where(F.col("Persons").isNotNull() & (F.col("Persons") != "[]"))
-            .select("_uid", "Address", "GeoLat", "GeoLon", *keep, json_array("Persons").alias("_people")))
-    people = recs.select("_uid", "Address", "GeoLat", "GeoLon", *keep, F.explode("_people").alias("_p"))
+    listed = spread(objects.where(F.col("Persons").isNotNull() & (F.col("Persons") != "[]")))
+    recs = listed.select("_uid", "Address", "GeoLat", "GeoLon", *keep, json_array("Persons").alias("_people"))
+    # explode_outer, then dropping the NULL element of empty or missing lists,
+    # keeps the optimizer from re-parsing the list in an inferred size filter.
+    people = (recs.select("_uid", "Address", "GeoLat", "GeoLon", *keep, F.explode_outer("_people").alias("_p"))
+              .where(F.col("_p").isNotNull()))
+    if objects_only:
+        people = people.where(is_object("_p"))
     return (people
-            .where(is_object("_p"))
             .select("_uid", "Address", "GeoLat", "GeoLon", *keep,
                     *[field_text("_p", k).alias(k) for k in PERSON_KEYS]))
 
@@ -116,7 +123,8 @@ def persons(objects: DataFrame, max_age: int = MAX_AGE, keep: tuple[str, ...] =
     always wins over the age computed from the years, which must lie in
     0..``max_age``. Repeated mentions stay.
     """
-    m = person_mentions(objects, keep=keep).where(F.col("LastName").isNotNull() & (F.col("LastName") != ""))
+    m = (person_mentions(objects, keep=keep, objects_only=False)
+         .where(F.col("LastName").isNotNull() & (F.col("LastName") != "")))
     birth, death = extract_year("BirthYear"), extract_year("DeathYear")
     staged = m.select(
         F.col("_uid").alias("record_uid"),
@@ -306,7 +314,7 @@ def mentions_in_record(persons_col: str = "Persons") -> Column:
 
     def counted(e: Column) -> Column:
         last = field_text(e, "LastName")
-        return is_object(e) & last.isNotNull() & (last != "")
+        return last.isNotNull() & (last != "")
 
     listed = F.col(persons_col).isNotNull() & (F.col(persons_col) != "[]") & people.isNotNull()
     return F.when(listed, F.size(F.filter(people, counted))).otherwise(F.lit(0))

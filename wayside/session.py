@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of job ``name`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/wayside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer partitions than cores.
+
+    A small table stored as one file with one row group is scanned by one
+    task, which leaves costly per-row work (parsing JSON text) on a single
+    core. Tables with at least as many splits as cores, the usual case for
+    large inputs, are returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
