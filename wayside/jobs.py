@@ -521,3 +521,11 @@ def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes, target, log,
                                                     SnapshotTable(spark, f"{folder}/quarantine"),
                                                     f"{folder}/checkpoint")
+
+
+def score_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate-candidate pairs scored by closeness, text similarity and shared creator."""
+    t = Tables(spark, tables_dir)
+    pairs = models.duplicate_candidates(models.shrines(t.objects))
+    creators = t.objects.select(F.col("_uid").alias("record_uid"), "CreateUserID")
+    return reports.score_duplicate_pairs(pairs, creators)

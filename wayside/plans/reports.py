@@ -302,3 +302,44 @@ def stacked_positions(shrines_with_creator: DataFrame, min_records: int = 3) ->
                  F.countDistinct("CreateUserID").alias("creators"),
                  F.countDistinct("custom_document_type_id").alias("types"))
             .where(F.col("records") >= min_records))
+
+
+# Weights of the duplicate score: closeness, text similarity, shared creator.
+SCORE_WEIGHTS = (0.5, 0.3, 0.2)
+SCORED_TEXTS = ("place", "address", "additional_info")
+
+
+def _text_similarity(a: Column, b: Column) -> Column:
+    """1 - edit distance / longer length, for two non-NULL texts compared case-insensitively."""
+    la, lb = F.lower(a), F.lower(b)
+    longest = F.greatest(F.length(la), F.length(lb))
+    return F.when(a.isNotNull() & b.isNotNull(),
+                  F.when(longest == 0, F.lit(1.0)).otherwise(1 - F.levenshtein(la, lb) / longest))
+
+
+def score_duplicate_pairs(pairs: DataFrame, creators: DataFrame, radius_m: float = 50.0,
+                          weights: tuple[float, float, float] = SCORE_WEIGHTS) -> DataFrame:
+    """Likelihood score in [0, 1] that a candidate pair is one object entered twice.
+
+    ``creators`` maps record_uid to CreateUserID. The score weighs closeness
+    (1 at the same spot, 0 at ``radius_m``), the mean similarity of the texts
+    both records have (neutral 0.5 when they share none) and whether the same
+    user created both (which makes a mistaken double entry likelier). Pairs
+    are ordered most likely first.
+    """
+    ca = creators.select(F.col("record_uid").alias("record_uid_a"), F.col("CreateUserID").alias("_creator_a"))
+    cb = creators.select(F.col("record_uid").alias("record_uid_b"), F.col("CreateUserID").alias("_creator_b"))
+    joined = pairs.join(ca, "record_uid_a", "left").join(cb, "record_uid_b", "left")
+    sims = [_text_similarity(F.col(f"{c}_a"), F.col(f"{c}_b")) for c in SCORED_TEXTS]
+    present = sum((F.when(s.isNotNull(), 1).otherwise(0) for s in sims), F.lit(0))
+    total = sum((F.coalesce(s, F.lit(0.0)) for s in sims), F.lit(0.0))
+    text = F.when(present > 0, total / present)
+    closeness = F.greatest(F.lit(0.0), 1 - F.col("distance_m") / radius_m)
+    same = F.coalesce((F.col("_creator_a") == F.col("_creator_b")).cast("double"), F.lit(0.0))
+    w_close, w_text, w_creator = weights
+    score = w_close * closeness + w_text * F.coalesce(text, F.lit(0.5)) + w_creator * same
+    return (joined.select("record_uid_a", "record_uid_b", "custom_document_type_id_a", "distance_m",
+                          text.alias("text_similarity"), (same == 1).alias("same_creator"),
+                          F.round(score, 4).alias("score"))
+            .withColumnRenamed("custom_document_type_id_a", "type_id")
+            .orderBy(F.col("score").desc(), "record_uid_a", "record_uid_b"))
