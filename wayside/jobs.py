@@ -330,7 +330,7 @@ def _periods(t: Tables) -> DataFrame:
 def death_timeline_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every calendar decade and age band with its death count, zeros included."""
     t = Tables(spark, tables_dir)
-    return reports.death_timeline_calendar(models.death_timeline(_periods(t)), models.calendar_years(spark))
+    return reports.death_timeline_calendar(models.death_counts(_periods(t)), models.calendar_years(spark))
 
 
 def deaths_by_century(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,8 +159,8 @@ def death_periods(persons_df: DataFrame, years: tuple[int, int] = DEATH_YEARS) -
                     century_end("death_year").alias("death_century_end_year")))
 
 
-def death_timeline(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
-    """Mentions per death decade and age band, ages 0..``max_age``; empty cells absent."""
+def death_counts(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
+    """Mentions per death decade and age band, ages 0..``max_age``, in no particular order."""
     age = F.col("age_effective")
     return (periods
             .where(age.between(0, max_age))
@@ -168,8 +168,15 @@ def death_timeline(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS)
                      band_code(age, bands).alias("age_bucket_code"),
                      band_label(age, bands).alias("age_bucket_label"),
                      band_sort(age, bands).alias("age_bucket_sort"))
-            .agg(F.count(F.lit(1)).alias("persons_count"))
-            .orderBy("decade_year", "age_bucket_sort"))
+            .agg(F.count(F.lit(1)).alias("persons_count")))
+
+
+def death_timeline(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
+    """Mentions per death decade and age band, ages 0..``max_age``; empty cells absent.
+
+    Ordered by decade, then band.
+    """
+    return death_counts(periods, max_age, bands).orderBy("decade_year", "age_bucket_sort")
 
 
 def calendar_years(spark: SparkSession, first: int = 1600, last: int = 2030) -> DataFrame:
