@@ -17,6 +17,7 @@ from wayside.functions.geo import EARTH_RADIUS_M
 from wayside.operators.components import connected_components
 from wayside.operators.radius_join import radius_join
 from wayside.plans.models import DUPLICATE_RADIUS_M
+from wayside.session import checkpoint_root
 
 
 def one_per_point(osm_objects: DataFrame) -> DataFrame:
@@ -75,8 +76,13 @@ def duplicate_clusters(pairs: DataFrame) -> DataFrame:
     """Records linked through chains of duplicate pairs, grouped into components.
 
     Output per record in any pair: record_uid, cluster_id (smallest
-    record_uid of its component), cluster_size and the shared type.
+    record_uid of its component), cluster_size and the shared type. The pairs
+    are checkpointed once, since the component search and the type lookup
+    both read them.
     """
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.select("record_uid_a", "record_uid_b", "custom_document_type_id_a",
+                         "custom_document_type_id_b").checkpoint()
     comps = connected_components(pairs, "record_uid_a", "record_uid_b")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     types = (pairs.select(F.col("record_uid_a").alias("vertex"), F.col("custom_document_type_id_a").alias("type_id"))

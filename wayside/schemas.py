@@ -72,9 +72,10 @@ POINT_TAGS = ("historic", "name", "material", "start_date", "description")
 def conform(df: DataFrame, schema: T.StructType, json_columns: tuple[str, ...] = ()) -> DataFrame:
     """Select ``schema``'s columns in order, cast to their types.
 
-    Missing columns become NULL and extra columns are dropped. Columns named
-    in ``json_columns`` that arrive nested (structs, arrays, maps) are
-    written as JSON text rather than failing the cast.
+    Missing columns become NULL and extra columns are dropped. Values that
+    do not convert (an unreadable timestamp, text in a number column) become
+    NULL rather than failing the load. Columns named in ``json_columns`` that
+    arrive nested (structs, arrays, maps) are written as JSON text.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -85,5 +86,5 @@ def conform(df: DataFrame, schema: T.StructType, json_columns: tuple[str, ...] =
         src = F.col(f"`{f.name}`")
         if f.name in json_columns and isinstance(have[f.name], (T.StructType, T.ArrayType, T.MapType)):
             src = F.to_json(src)
-        cols.append(src.cast(f.dataType).alias(f.name) if have[f.name] != f.dataType else src)
+        cols.append(src.try_cast(f.dataType).alias(f.name) if have[f.name] != f.dataType else src)
     return df.select(*cols)
