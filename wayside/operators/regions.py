@@ -27,6 +27,15 @@ def _boxes_side(boxes: DataFrame) -> DataFrame:
     return F.broadcast(boxes)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_BOXES) -> DataFrame:
+    """``df`` marked for broadcast when its counted size is at most ``max_rows``; else as it is.
+
+    Region lists are configuration, but their size is still checked before
+    every executor is sent a copy; a larger list joins by shuffle instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def assign_regions(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """One row per point and containing box (edges included), with the box's voivodeship and ordinal.
 

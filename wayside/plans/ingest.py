@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayside import schemas
-from wayside.operators.regions import assign_regions, enabled_boxes, region_ordinals
+from wayside.operators.regions import assign_regions, broadcast_if_small, enabled_boxes, region_ordinals
 from wayside.operators.upsert import apply_versions, latest_per_key, replace_by_key
 from wayside.operators.watermark import high_watermark, iso_instant, last_cursor_value, newer_than
 from wayside.sources.payloads import (
@@ -130,7 +130,7 @@ def osm_rows(flat: DataFrame) -> DataFrame:
 
 def latest_point_rows(rows: DataFrame, region_boxes: DataFrame) -> DataFrame:
     """One row per osm_id: latest fetch, then greater region ordinal, then later element."""
-    ordinals = F.broadcast(region_ordinals(region_boxes).withColumnRenamed("ordinal", "_ordinal"))
+    ordinals = broadcast_if_small(region_ordinals(region_boxes).withColumnRenamed("ordinal", "_ordinal"))
     ranked = rows.join(ordinals, "voivodeship", "left")
     best = latest_per_key(ranked, ["osm_id"], [F.col("fetched_at"), F.col("_ordinal"), F.col("_pos")])
     return best.select(*schemas.OSM_OBJECTS.fieldNames())

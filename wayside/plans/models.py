@@ -35,6 +35,7 @@ from wayside.functions import (
 )
 from wayside.functions.geo import EARTH_RADIUS_M
 from wayside.operators.radius_join import DEFAULT_HOT_CELL_ROWS, radius_join
+from wayside.operators.regions import broadcast_if_small
 from wayside.session import spread
 
 # Record types that are wayside shrines and crosses.
@@ -260,11 +261,11 @@ def map_pins_all_regions(osm_clean: DataFrame, shrines_df: DataFrame, region_box
     """The map layer for every enabled region, with ``region`` on map-service pins.
 
     The enabled region names are a semi-join key set, one row per fetch
-    region; it is broadcast because a region list is configuration.
+    region, broadcast after its size is checked.
     """
     enabled = region_boxes.where(F.col("enabled")).select(F.col("voivodeship").alias("_region")).distinct()
     osm = (osm_pins(osm_clean)
-           .join(F.broadcast(enabled), F.col("voivodeship") == F.col("_region"), "left_semi")
+           .join(broadcast_if_small(enabled), F.col("voivodeship") == F.col("_region"), "left_semi")
            .withColumnRenamed("voivodeship", "region"))
     app = app_pins(shrines_df).withColumn("region", F.lit(None).cast("string"))
     return _pin_columns(osm.unionByName(app))

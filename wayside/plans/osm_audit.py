@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayside import schemas
-from wayside.operators.regions import region_ordinals
+from wayside.operators.regions import broadcast_if_small, region_ordinals
 from wayside.operators.upsert import latest_per_key
 from wayside.plans.ingest import WAYSIDE_KINDS
 
@@ -32,7 +32,7 @@ def prune(osm_objects: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def dedupe(osm_objects: DataFrame, region_boxes: DataFrame) -> DataFrame:
     """One row per osm_id: latest fetch, then the region of greater ordinal."""
-    ordinals = F.broadcast(region_ordinals(region_boxes).withColumnRenamed("ordinal", "_ordinal"))
+    ordinals = broadcast_if_small(region_ordinals(region_boxes).withColumnRenamed("ordinal", "_ordinal"))
     ranked = osm_objects.join(ordinals, "voivodeship", "left")
     return latest_per_key(ranked, ["osm_id"], [F.col("fetched_at"), F.col("_ordinal")]).select(
         *schemas.OSM_OBJECTS.fieldNames())
