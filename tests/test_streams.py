@@ -6,7 +6,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
 
 from wayside import jobs, schemas
 from wayside.sources.store import AppendLog, SnapshotTable
