@@ -10,6 +10,7 @@ them in a fresh folder under the session's checkpoint folder (see
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,21 +146,25 @@ def ingest_census_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_record_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both app collections loaded as independent chains, with batch and stored totals."""
+    """Both app collections loaded as independent chains, with batch and stored totals.
+
+    The two loads run as concurrent Spark jobs; a failure of one does not
+    undo the other, and is raised after both have finished.
+    """
     folder = work_folder(spark, "daily_record_import")
-    rows = []
-    for name, load in (("objects", _load_objects), ("census", _load_census)):
-        try:
-            res = load(spark, tables_dir, folder)
-        except Exception as err:  # one chain failing leaves the other's result standing
-            rows.append((name, None, None, f"{type(err).__name__}: {err}"))
-            continue
-        stored = res.table.count() if res.table is not None else 0
-        rows.append((name, res.batch_rows, stored, None))
-    failed = [r for r in rows if r[3]]
-    if failed:
-        raise RuntimeError("; ".join(f"{r[0]} load failed: {r[3]}" for r in failed))
-    return spark.createDataFrame([r[:3] for r in rows], "table_name string, batch_rows bigint, stored_rows bigint")
+
+    def run(load):
+        res = load(spark, tables_dir, folder)
+        return res.batch_rows, res.table.count() if res.table is not None else 0
+
+    chains = {"objects": _load_objects, "census": _load_census}
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        futures = {name: pool.submit(run, load) for name, load in chains.items()}
+    errors = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+    if errors:
+        raise RuntimeError("; ".join(f"{name} load failed: {err}" for name, err in errors.items()))
+    rows = [(name, *futures[name].result()) for name in chains]
+    return spark.createDataFrame(rows, "table_name string, batch_rows bigint, stored_rows bigint")
 
 
 def late_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
