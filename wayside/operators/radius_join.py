@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayside.functions.geo import EARTH_RADIUS_M, distance_m, ecef
+from wayside.session import spread
 
 DEFAULT_HOT_CELL_ROWS = 20_000
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -85,6 +86,7 @@ def radius_join(
     on = on or []
     q = radius_m * (1 + 1e-6)
     side = 2 * q
+    left, right = spread(left), spread(right)
     a = _touched_cells(_with_xyz(left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()),
                                  left_lat, left_lon, earth_radius_m), side, q)
     b = _own_cell(_with_xyz(right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()),
@@ -97,12 +99,12 @@ def radius_join(
     n_hot = hot.count()
     if n_hot:
         hot_side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
-        spread = F.col(left_id) if left_id else F.struct(*[F.col(f"`{c}`") for c in left.columns])
+        salt_key = F.col(left_id) if left_id else F.struct(*[F.col(f"`{c}`") for c in left.columns])
         a_hot = hot_side.select(*[F.col(r).alias(f"_h_{r}") for r in b_keys], "_salts")
         a = (a.join(a_hot, [F.col(lc) == F.col(f"_h_{r}") for lc, r in zip([lc for lc, _ in on] + list(_CELL), b_keys)],
                     "left")
              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64(spread), F.col("_salts"))))
+                         .otherwise(F.pmod(F.xxhash64(salt_key), F.col("_salts"))))
              .drop("_salts", *[f"_h_{r}" for r in b_keys]))
         b = (b.join(hot_side, b_keys, "left")
              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
