@@ -10,7 +10,8 @@ from wayside.plans import models, reports
 def test_approx_distinct_within_five_percent(spark, sf001):
     objects = spark.read.parquet(f"{sf001}/objects.parquet")
     periods = models.death_periods(models.persons(objects))
-    approx = {r["decade_year"]: r["distinct_surnames"] for r in reports.approx_distinct_surnames_by_decade(periods).collect()}
+    approx = {r["decade_year"]: r["distinct_surnames"]
+              for r in reports.approx_distinct_surnames_by_decade(periods).collect()}
     exact = {r[0]: r[1] for r in periods.where(F.col("last_name") != "").groupBy("death_decade_year")
              .agg(F.countDistinct(F.lower("last_name"))).collect()}
     assert approx.keys() == exact.keys()
@@ -26,7 +27,8 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
     periods = models.death_periods(models.persons(objects))
     got = {r["decade_year"]: r for r in reports.approx_age_quantiles_by_decade(periods).collect()}
     ages = {}
-    for r in periods.where(F.col("age_effective").between(0, 130)).select("death_decade_year", "age_effective").collect():
+    usable = periods.where(F.col("age_effective").between(0, 130))
+    for r in usable.select("death_decade_year", "age_effective").collect():
         ages.setdefault(r[0], []).append(r[1])
     for decade, values in ages.items():
         values.sort()

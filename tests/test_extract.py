@@ -35,7 +35,8 @@ def test_conform_turns_unreadable_values_into_null(spark):
     from pyspark.sql import types as T
 
     from wayside.schemas import conform
-    df = spark.createDataFrame([("2026-07-01 02:00:00", "12", "x"), ("not a time", "y", None)], "a string, b string, c string")
+    df = spark.createDataFrame([("2026-07-01 02:00:00", "12", "x"), ("not a time", "y", None)],
+                               "a string, b string, c string")
     target = T.StructType([T.StructField("a", T.TimestampNTZType()), T.StructField("b", T.LongType()),
                            T.StructField("d", T.StringType())])
     rows = [tuple(r) for r in conform(df, target).collect()]

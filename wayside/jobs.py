@@ -523,7 +523,8 @@ def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = work_folder(spark, "osm_payload_stream")
     target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects"))
     log = AppendLog(spark, f"{folder}/sync_log")
-    return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes, target, log,
+    return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes,
+                                                    target, log,
                                                     SnapshotTable(spark, f"{folder}/quarantine"),
                                                     f"{folder}/checkpoint")
 
