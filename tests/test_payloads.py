@@ -39,3 +39,10 @@ def test_statuses_and_elements(spark):
     assert flat[2]["lat"] is None and flat[2]["historic"] is None
     assert flat[3]["timestamp_osm_base"] == ""
     assert next_cursor(parsed).first()["next_cursor"] == "2026-06-09T00:00:00Z"
+
+
+def test_cursor_can_take_the_smallest(spark):
+    df = payloads(spark, [body("2026-06-01T00:00:00Z", []), body("2026-06-03T00:00:00Z", [])])
+    parsed = parse_payloads(df)
+    assert next_cursor(parsed).first()[0] == "2026-06-03T00:00:00Z"
+    assert next_cursor(parsed, pick="min").first()[0] == "2026-06-01T00:00:00Z"

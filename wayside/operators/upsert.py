@@ -106,9 +106,3 @@ def replace_by_key(target: DataFrame | None, batch: DataFrame, key: str = "osm_i
     k = F.broadcast(keys) if n_keys <= broadcast_keys else keys
     return target.join(k, key, "left_anti").select(*cols).unionByName(batch.select(*cols))
 
-
-def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "batch") -> None:
-    """Raise if a key occurs twice; a merge matching a key twice is ambiguous."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{what} has repeated key {tuple(dup[0])[:-1]}")

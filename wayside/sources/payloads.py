@@ -83,8 +83,15 @@ def flatten_payloads(parsed: DataFrame) -> DataFrame:
     )
 
 
-def next_cursor(parsed: DataFrame) -> DataFrame:
-    """One row: the greatest non-empty base timestamp over valid bodies, compared as text."""
+def next_cursor(parsed: DataFrame, pick: str = "max") -> DataFrame:
+    """One row: the greatest non-empty base timestamp over valid bodies, compared as text.
+
+    Regions are fetched one after another, so an edit made in an early region
+    between two fetches can fall behind the greatest cursor; ``pick="min"``
+    records the smallest instead, which never skips an edit but refetches
+    more.
+    """
     ts = F.nullif(F.col("base_timestamp"), F.lit(""))
+    agg = {"max": F.max, "min": F.min}[pick]
     return (parsed.where(F.col("status") != STATUS_INVALID)
-            .agg(F.max(ts).alias("next_cursor")))
+            .agg(agg(ts).alias("next_cursor")))
