@@ -192,7 +192,7 @@ def _osm_stores(spark: SparkSession, tables_dir: str, folder: str, seeded: bool
 def flatten_osm_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of the landed responses."""
     parsed = parse_payloads(distinct_payloads(Tables(spark, tables_dir).osm_payloads))
-    return flatten_payloads(parsed.where(F.col("status") != STATUS_INVALID)).drop("_pos")
+    return flatten_payloads(parsed).drop("_pos")
 
 
 def validate_osm_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

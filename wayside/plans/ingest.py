@@ -148,7 +148,7 @@ class PayloadBatch:
 def payload_batch(payloads: DataFrame, region_boxes: DataFrame) -> PayloadBatch:
     """Deduplicate, parse and flatten landed responses and reduce them to one row per point."""
     parsed = parse_payloads(distinct_payloads(payloads))
-    elements = osm_rows(flatten_payloads(parsed.where(F.col("status") != STATUS_INVALID)))
+    elements = osm_rows(flatten_payloads(parsed))
     return PayloadBatch(parsed, elements, latest_point_rows(elements, region_boxes))
 
 

@@ -324,5 +324,4 @@ def mentions_in_record(persons_col: str = "Persons") -> Column:
         last = field_text(e, "LastName")
         return last.isNotNull() & (last != "")
 
-    listed = F.col(persons_col).isNotNull() & (F.col(persons_col) != "[]") & people.isNotNull()
-    return F.when(listed, F.size(F.filter(people, counted))).otherwise(F.lit(0))
+    return F.when(people.isNotNull(), F.size(F.filter(people, counted))).otherwise(F.lit(0))

@@ -218,8 +218,10 @@ def persons_by_record_type(objects: DataFrame, mentions_per_record: Column) -> D
     ``mentions_per_record`` counts a record's person mentions in place (see
     ``models.mentions_in_record``), so no explode and regrouping is needed.
     """
-    n = mentions_per_record
-    return (objects.groupBy(F.col("CustomDocumentTypeID").alias("custom_document_type_id"))
+    per_record = objects.select(F.col("CustomDocumentTypeID").alias("custom_document_type_id"),
+                                mentions_per_record.alias("_n"))
+    n = F.col("_n")
+    return (per_record.groupBy("custom_document_type_id")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.when(n > 0, 1).otherwise(0)).cast("long").alias("records_with_persons"),
                  F.sum(n).cast("long").alias("mentions")))

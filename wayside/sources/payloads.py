@@ -67,9 +67,12 @@ def flatten_payloads(parsed: DataFrame) -> DataFrame:
     the tags ``historic, name, material, start_date, description`` (NULL when
     tags or the key is absent), the payload's voivodeship and fetched_at,
     timestamp_osm_base, and ``_pos``, the element's position in its body.
+    Invalid bodies and bodies without a list have no elements, so they give
+    no rows without a separate status filter (which would parse them again).
     """
-    e = parsed.select("voivodeship", "fetched_at", "base_timestamp",
-                      F.posexplode("_elements").alias("_pos", "_e"))
+    e = (parsed.select("voivodeship", "fetched_at", "base_timestamp",
+                       F.posexplode_outer("_elements").alias("_pos", "_e"))
+         .where(F.col("_e").isNotNull()))
     tags = F.try_variant_get(F.col("_e"), "$.tags", "map<string,string>")
     return e.select(
         F.try_variant_get(F.col("_e"), "$.id", "bigint").alias("id"),
