@@ -256,7 +256,8 @@ def load_osm_nodes(nodes: DataFrame, region_boxes: DataFrame, target: SnapshotTa
     merged = replace_by_key(current.select(*schemas.OSM_OBJECTS.fieldNames()) if current is not None else None,
                             batch, "osm_id")
     target.write(merged)
-    latest = staged.agg(F.date_format(F.max("edited_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("c")).first()["c"]
+    in_utc = F.to_utc_timestamp(F.max("edited_at"), F.current_timezone())
+    latest = staged.agg(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("c")).first()["c"]
     append_sync_row(sync_log, nodes.sparkSession, latest, run_at)
     return LoadResult(target.read(), n, mode, True, ["stage", "merge", "cursor"])
 
