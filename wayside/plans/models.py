@@ -175,9 +175,14 @@ def death_counts(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) ->
 def death_timeline(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
     """Mentions per death decade and age band, ages 0..``max_age``; empty cells absent.
 
-    Ordered by decade, then band.
+    Ordered by decade, then band. The result has at most one row per decade
+    of the plausible death years and band (under 500 rows), so it is sorted
+    in one partition without a sampling pass for range partitioning. The
+    final aggregation still runs in parallel: only its small result moves
+    to the one partition.
     """
-    return death_counts(periods, max_age, bands).orderBy("decade_year", "age_bucket_sort")
+    return (death_counts(periods, max_age, bands).repartition(1)
+            .sortWithinPartitions("decade_year", "age_bucket_sort"))
 
 
 def calendar_years(spark: SparkSession, first: int = 1600, last: int = 2030) -> DataFrame:

@@ -38,7 +38,8 @@ def death_timeline_calendar(timeline: DataFrame, calendar: DataFrame, bands=AGE_
 
     Each decade row is repeated once per band by exploding the fixed band
     list; the timeline (at most one row per decade and band) is then
-    left-joined on decade and band.
+    left-joined on decade and band. The grid has one row per calendar decade
+    and band, so it is sorted in one partition.
     """
     band_list = F.array(*[F.struct(F.lit(b.code).alias("age_bucket_code"),
                                    F.lit(b.sort).cast("long").alias("age_bucket_sort")) for b in bands])
@@ -49,7 +50,8 @@ def death_timeline_calendar(timeline: DataFrame, calendar: DataFrame, bands=AGE_
     return (grid.join(counts, ["decade_start", "age_bucket_code"], "left")
             .select("decade_start", "decade_label", "age_bucket_code", "age_bucket_sort",
                     F.coalesce(F.col("persons_count"), F.lit(0)).cast("long").alias("persons_count"))
-            .orderBy("decade_start", "age_bucket_sort"))
+            .repartition(1)
+            .sortWithinPartitions("decade_start", "age_bucket_sort"))
 
 
 def _usable_age(max_age: int = MAX_AGE) -> Column:
