@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from wayside.functions.geo import EARTH_RADIUS_M, distance_m, ecef
 from wayside.session import spread
 
-DEFAULT_HOT_CELL_ROWS = 20_000
+DEFAULT_HOT_CELL_ROWS = 5_000
 DEFAULT_BROADCAST_ROWS = 200_000
 _CELL = ("_cx", "_cy", "_cz")
 
