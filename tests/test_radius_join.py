@@ -87,3 +87,10 @@ def test_duplicate_candidates_edge_rows(spark):
     anchored = {b if a == "anchor" else a: v for (a, b), v in got.items() if "anchor" in (a, b)}
     assert anchored == {"d0": (0.0, "0-5m"), "d5": (5.0, "0-5m"), "d10": (9.9, "5-10m"),
                         "d25": (24.9, "10-25m"), "d50": (49.9, "25-50m")}
+
+
+def test_salted_plan_gives_the_same_pairs_on_real_tables(spark, sf001):
+    objects = spark.read.parquet(f"{sf001}/objects.parquet")
+    plain = models.duplicate_candidates(models.shrines(objects))
+    salted = models.duplicate_candidates(models.shrines(objects), hot_cell_rows=2)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
