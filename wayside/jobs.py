@@ -21,8 +21,13 @@ from wayside.operators.upsert import apply_versions
 from wayside.operators.watermark import last_cursor, last_cursor_value
 from wayside.plans import ingest, links, marts, models, osm_audit, reports
 from wayside.session import work_folder
-from wayside.sources.payloads import STATUS_INVALID, distinct_payloads, flatten_payloads, next_cursor, \
-    parse_payloads, validate_payloads
+from wayside.sources.payloads import (
+    distinct_payloads,
+    flatten_payloads,
+    next_cursor,
+    parse_payloads,
+    validate_payloads,
+)
 from wayside.sources.store import AppendLog, SnapshotTable
 from wayside.sources.tables import Tables
 from wayside.streaming import monitor, object_stream, payload_stream
