@@ -24,11 +24,11 @@ def _day_keys(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return flagged.select("landed_date", "_uid", "rows", F.col("_known").isNull().alias("is_new"))
 
 
-def landed_changes_per_day(spark: SparkSession, source: str, pattern: str | None, stored: DataFrame, state_root: str,
-                           checkpoint: str) -> DataFrame:
+def landed_changes_per_day(spark: SparkSession, source: str, pattern: str | None, stored: DataFrame,
+                           state_root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the monitor over everything landed under ``source`` and return the per-day report."""
     schema = landed_schema(spark, source, pattern)
-    stream = landing_reader(spark, schema, pattern).parquet(source)
+    stream = landing_reader(spark, schema, pattern, max_files_per_trigger).parquet(source)
     keys = stored.select("_uid").distinct()
     state = SnapshotTable(spark, state_root)
 

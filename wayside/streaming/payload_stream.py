@@ -31,10 +31,15 @@ from wayside.sources.store import AppendLog, SnapshotTable
 
 def upsert_osm_payload_stream(spark: SparkSession, source: str, pattern: str | None, region_boxes: DataFrame,
                               target: SnapshotTable,
-                              sync_log: AppendLog, quarantine: SnapshotTable, checkpoint: str) -> DataFrame | None:
-    """Merge the responses landed under ``source`` into ``target``; returns the table after the last batch."""
+                              sync_log: AppendLog, quarantine: SnapshotTable, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame | None:
+    """Merge the responses landed under ``source`` into ``target``; returns the table after the last batch.
+
+    ``max_files_per_trigger`` bounds a micro-batch when a backlog of landed
+    files is waiting.
+    """
     schema = landed_schema(spark, source, pattern)
-    stream = landing_reader(spark, schema, pattern).parquet(source)
+    stream = landing_reader(spark, schema, pattern, max_files_per_trigger).parquet(source)
     boxes = region_boxes.cache()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
