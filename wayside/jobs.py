@@ -182,6 +182,10 @@ def late_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Map-service loads
 # ---------------------------------------------------------------------------
 
+# Stored map points are written in one folder per region, so a region's map
+# layer reads only its own folder.
+OSM_PARTITIONS = ("voivodeship",)
+
 # Run time of the map loads (their cursor row's run_at and the node load's fetch time).
 OSM_RUN_AT = dt.datetime(2026, 7, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
 OSM_RUN_DATE = "2026-07-01"
@@ -189,7 +193,8 @@ OSM_RUN_DATE = "2026-07-01"
 
 def _osm_stores(spark: SparkSession, tables_dir: str, folder: str, seeded: bool = True):
     t = Tables(spark, tables_dir)
-    target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects") if seeded else None)
+    target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects") if seeded else None,
+                           schema=schemas.OSM_OBJECTS, partition_by=OSM_PARTITIONS)
     log = AppendLog(spark, f"{folder}/sync_log", seed=t.path("sync_log") if seeded else None)
     return target, log, SnapshotTable(spark, f"{folder}/staging_osm"), SnapshotTable(spark, f"{folder}/quarantine")
 
@@ -299,7 +304,8 @@ def prune_osm_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored map points still tagged as wayside points on the map; the rest removed."""
     t = Tables(spark, tables_dir)
     pruned = osm_audit.prune(t.osm_objects, t.osm_nodes)
-    table = SnapshotTable(spark, f"{work_folder(spark, 'prune_osm_objects')}/osm_objects")
+    table = SnapshotTable(spark, f"{work_folder(spark, 'prune_osm_objects')}/osm_objects",
+                          schema=schemas.OSM_OBJECTS, partition_by=OSM_PARTITIONS)
     table.write(pruned)
     return table.read()
 
@@ -308,7 +314,8 @@ def dedupe_osm_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored map points reduced to one row per point."""
     t = Tables(spark, tables_dir)
     repaired = osm_audit.dedupe(t.osm_objects, t.region_boxes)
-    table = SnapshotTable(spark, f"{work_folder(spark, 'dedupe_osm_objects')}/osm_objects")
+    table = SnapshotTable(spark, f"{work_folder(spark, 'dedupe_osm_objects')}/osm_objects",
+                          schema=schemas.OSM_OBJECTS, partition_by=OSM_PARTITIONS)
     table.write(repaired)
     return table.read()
 
@@ -526,7 +533,8 @@ def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Landed responses merged into the stored map points as a stream, fetch day by fetch day."""
     t = Tables(spark, tables_dir)
     folder = work_folder(spark, "osm_payload_stream")
-    target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects"))
+    target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects"),
+                           schema=schemas.OSM_OBJECTS, partition_by=OSM_PARTITIONS)
     log = AppendLog(spark, f"{folder}/sync_log")
     return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes,
                                                     target, log,

@@ -61,15 +61,21 @@ class SnapshotTable:
     """A table whose every state is a committed snapshot folder under ``root``.
 
     ``seed`` is an optional Parquet location holding the state before the
-    first snapshot, such as a table loaded by another system.
+    first snapshot, such as a table loaded by another system. With
+    ``partition_by`` each snapshot is written in Hive-style partition folders
+    of those columns, so filters on them prune whole folders at read time;
+    such a table needs its ``schema`` to read the columns back in order.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None,
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | None = None, partition_by: tuple[str, ...] = ()):
+        if partition_by and schema is None:
+            raise ValueError("a partitioned snapshot table needs its schema")
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
         self.schema = schema
+        self.partition_by = tuple(partition_by)
 
     def versions(self) -> list[tuple[int, str]]:
         return committed_snapshots(self.spark, self.root)
@@ -93,8 +99,9 @@ class SnapshotTable:
         path = self.current_path()
         if path is None:
             return None
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(path)
+        if self.schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
 
     def has_version(self, version: int) -> bool:
         return any(v == version for v, _ in self.versions())
@@ -105,7 +112,10 @@ class SnapshotTable:
             latest = self.latest_version()
             version = 1 if latest is None else latest + 1
         path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
         return path
 
 
