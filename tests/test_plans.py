@@ -36,3 +36,9 @@ def test_person_scan_reads_only_needed_columns(spark, sf0001, capsys):
 def test_region_filter_reaches_the_scan(spark, sf0001, capsys):
     text = plan(jobs.map_pins(spark, sf0001), capsys)
     assert "EqualTo(voivodeship,gorzanskie)" in text
+
+
+def test_loaded_map_points_prune_by_region(spark, sf0001, capsys):
+    stored = jobs.ingest_osm_payloads(spark, sf0001)
+    text = plan(stored.where("voivodeship = 'gorzanskie'"), capsys)
+    assert "PartitionFilters: [isnotnull(voivodeship" in text and "gorzanskie" in text
