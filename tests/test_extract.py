@@ -41,3 +41,11 @@ def test_conform_turns_unreadable_values_into_null(spark):
                            T.StructField("d", T.StringType())])
     rows = [tuple(r) for r in conform(df, target).collect()]
     assert rows == [(dt.datetime(2026, 7, 1, 2, 0), 12, None), (None, None, None)]
+
+
+def test_slice_options():
+    from wayside.sources.jdbc import slice_options
+
+    assert slice_options(1, 1000, 64) == {"lowerBound": 1, "upperBound": 1001, "numPartitions": 64}
+    assert slice_options(5, 7, 64) == {"lowerBound": 5, "upperBound": 8, "numPartitions": 3}
+    assert slice_options(9, 9, 64)["numPartitions"] == 1

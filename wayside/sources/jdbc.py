@@ -36,9 +36,16 @@ def extract_full(spark: SparkSession, url: str, table: str, id_column: str = "_i
     bounds = id_bounds(spark, url, table, id_column, props)
     if bounds is None:
         return spark.read.jdbc(url, table, properties=props)
-    lo, hi = bounds
-    return spark.read.jdbc(url, table, column=id_column, lowerBound=lo, upperBound=hi + 1,
-                           numPartitions=max(1, min(partitions, hi - lo + 1)), properties=props)
+    return spark.read.jdbc(url, table, column=id_column, properties=props, **slice_options(*bounds, partitions))
+
+
+def slice_options(lo: int, hi: int, partitions: int) -> dict[str, int]:
+    """Bounds and slice count of a partitioned read over ids ``lo..hi``.
+
+    Never more slices than ids, at least one; the upper bound is exclusive,
+    so the largest id falls inside the last slice.
+    """
+    return {"lowerBound": lo, "upperBound": hi + 1, "numPartitions": max(1, min(partitions, hi - lo + 1))}
 
 
 def extract_incremental(source: DataFrame, watermark: str | None, column: str = "_updatedAt",
