@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import sharding
+from wayside.llm import licenses, secrets, sharding
 from wayside.sources.tables import Tables
 
 
@@ -19,3 +19,15 @@ def interleaved_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = sharding.interleave(Tables(spark, tables_dir).documents, shards=24)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of every document."""
+    return licenses.license_scan(Tables(spark, tables_dir).documents)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, as counts and span lists."""
+    found = secrets.find_secrets(Tables(spark, tables_dir).documents)
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
+                        "spans", "n_linked")
