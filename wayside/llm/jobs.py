@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import licenses, secrets, sharding
+from wayside.llm import decontaminate, licenses, secrets, sharding
 from wayside.sources.tables import Tables
 
 
@@ -31,3 +31,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.find_secrets(Tables(spark, tables_dir).documents)
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"),
                         "spans", "n_linked")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document consists of benchmark passages, and of which items."""
+    tables = Tables(spark, tables_dir)
+    found = decontaminate.find_benchmark_text(tables.documents.select("doc_id", "text"), tables.benchmark)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
