@@ -7,10 +7,12 @@ the whole table and returns one row per document (or vector).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import decontaminate, licenses, secrets, sharding
+from wayside.llm import bpe, decontaminate, licenses, secrets, sharding
 from wayside.sources.tables import Tables
 
 
@@ -39,3 +41,20 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.find_benchmark_text(tables.documents.select("doc_id", "text"), tables.benchmark)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """JSON text of a tokenizer, from ``folder`` or else the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    definition = tokenizer_definition()
+    encoded = bpe.encode(Tables(spark, tables_dir).documents, definition)
+    counted = encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                             F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = bpe.decode(counted, bpe.pieces(spark, definition))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256",
+                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
