@@ -22,7 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 16 << 20
 #: Documents for which one more word bucket is added.
 BUCKET_DOCS = 4_000
 #: Byte that no UTF-8 text holds; it parts texts and words in compressed lists.
