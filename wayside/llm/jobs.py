@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, licenses, secrets, sharding
+from wayside.llm import bpe, decontaminate, licenses, near_duplicates, secrets, sharding
 from wayside.sources.tables import Tables
 
 
@@ -58,3 +58,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.decode(counted, bpe.pieces(spark, definition))
     return decoded.select("doc_id", "n_tokens", "ids_sha256",
                           F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose word shingles agree to four fifths, with one kept of each."""
+    return near_duplicates.group_near_duplicates(Tables(spark, tables_dir).documents)
