@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, licenses, near_duplicates, secrets, sharding
+from wayside.llm import bpe, decontaminate, licenses, near_duplicates, quality, secrets, sharding
 from wayside.sources.tables import Tables
 
 
@@ -63,3 +63,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose word shingles agree to four fifths, with one kept of each."""
     return near_duplicates.group_near_duplicates(Tables(spark, tables_dir).documents)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labelled ones."""
+    tables = Tables(spark, tables_dir)
+    return quality.score_quality(tables.documents, tables.labels)
