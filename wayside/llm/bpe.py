@@ -59,8 +59,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """Ids of each word as little-endian 32-bit numbers."""
-    found = tokenizer.encode_batch_fast([word_text(word) for word in words], add_special_tokens=False)
-    return [np.array(one.ids, "<u4").tobytes() for one in found]
+    ids = []
+    for at in range(0, len(words), 2_000):  # the tokenizer's own results are large
+        found = tokenizer.encode_batch_fast([word_text(word) for word in words[at:at + 2_000]], add_special_tokens=False)
+        ids += [np.array(one.ids, "<u4").tobytes() for one in found]
+    return ids
 
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
@@ -151,9 +154,11 @@ def decode(encoded: DataFrame, table: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-                     for ids in batch.column(place).to_pylist()]
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                texts = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+                         for ids in part.column(place).to_pylist()]
+                yield part.set_column(place, "text", pa.array(texts, pa.string()))
 
     schema = ", ".join(f"`{name}` {kind}" if name != "ids" else "text string" for name, kind in encoded.dtypes)
     return encoded.mapInArrow(run, schema)
