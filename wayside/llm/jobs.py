@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, licenses, near_duplicates, quality, secrets, sharding
+from wayside.llm import bpe, decontaminate, licenses, near_duplicates, quality, secrets, sharding, toxicity
 from wayside.sources.tables import Tables
 
 
@@ -69,3 +69,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from two thirds of the labelled ones."""
     tables = Tables(spark, tables_dir)
     return quality.score_quality(tables.documents, tables.labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labelled ones."""
+    tables = Tables(spark, tables_dir)
+    return toxicity.score_toxicity(tables.documents, tables.labels)
