@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, licenses, near_duplicates, quality, secrets, sharding, toxicity
+from wayside.llm import bpe, decontaminate, licenses, near_duplicates, near_vectors, quality, secrets, sharding, toxicity
 from wayside.sources.tables import Tables
 
 
@@ -75,3 +75,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from four fifths of the labelled ones."""
     tables = Tables(spark, tables_dir)
     return toxicity.score_toxicity(tables.documents, tables.labels)
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, with one kept of each."""
+    return near_vectors.group_near_vectors(Tables(spark, tables_dir).embeddings)

@@ -18,13 +18,14 @@ task's size are dealt into chunks, and each pair of chunks is its own group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayside.llm.links import forest, in_chunks
 from wayside.llm.shingles import COORDINATES, PREFIX, Shingler, mixed, signature
 from wayside.llm.storage import stored
 from wayside.operators.components import connected_components
@@ -64,38 +65,6 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {kind}, n_shingles long, set_id binary, prefix array<long>, marks binary")
 
 
-def forest(count: int, partners: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join the rows 0 to ``count`` - 1 as all their pairs would.
-
-    ``partners(row)`` marks the rows linked with one row. It is asked once per
-    row, and only rows not yet merged are followed.
-    """
-    alone = np.ones(count, bool)
-    links = []
-    for first in range(count):
-        if not alone[first]:
-            continue
-        alone[first] = False
-        reached = [first]
-        while reached and alone.any():
-            row = reached.pop()
-            found = np.flatnonzero(partners(row) & alone)
-            alone[found] = False
-            links += [(row, other) for other in found.tolist()]
-            reached += found.tolist()
-    return links
-
-
-def in_chunks(rows: DataFrame, chunks: Column, key: Column) -> DataFrame:
-    """``rows`` once for every pair of chunks that they belong to, with the pair as ``first, second``."""
-    own = F.pmod(F.xxhash64(key), F.col("_chunks"))
-    others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_chunks") - 1), lambda other: F.struct(
-        F.least("_own", other).alias("first"), F.greatest("_own", other).alias("second")))
-    return (rows.withColumn("_chunks", chunks.cast("long")).withColumn("_own", own)
-            .withColumn("_pair", F.explode(others)).select("*", "_pair.first", "_pair.second")
-            .drop("_chunks", "_own", "_pair"))
-
-
 def candidate_links(classes: DataFrame) -> DataFrame:
     """A spanning forest ``src, dst`` of the candidate pairs among ``classes(node, prefix, marks)``."""
     postings = classes.select("node", "marks", F.explode("prefix").alias("value"))
