@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, licenses, near_duplicates, near_vectors, quality, secrets, sharding, toxicity
+from wayside.llm import bpe, decontaminate, language_model, licenses, near_duplicates, near_vectors, quality, secrets, sharding, toxicity
 from wayside.sources.tables import Tables
 
 
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9, with one kept of each."""
     return near_vectors.group_near_vectors(Tables(spark, tables_dir).embeddings)
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learnt from six sevenths of them."""
+    return language_model.score_texts(Tables(spark, tables_dir).documents)
