@@ -155,6 +155,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
 
 
+def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns as they were."""
+    names = {name: f"column {place}" for place, name in enumerate(docs.columns) if name != "text"}
+    marked = find_benchmark_text(docs.withColumnsRenamed(names), benchmark)
+    kept = marked.where(~F.col("contaminated")).drop("n_words", "spans", "items", "n_hit", "contaminated")
+    return kept.withColumnsRenamed({new: old for old, new in names.items()})
+
+
 def _mark(docs: DataFrame, shared) -> DataFrame:
     """``docs`` with the spans and items of one automaton added to those already there."""
     text_at = docs.columns.index("text")

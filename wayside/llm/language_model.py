@@ -34,8 +34,8 @@ from wayside.llm.word_tables import bucket_count, pack, text_blocks, unpack, wit
 
 FREQUENT, ENDINGS = 1_023, 256
 EVENTS = 1 + FREQUENT + ENDINGS
-CONTEXT, WIDTH, ROUNDS = 2, 24, 2
-NOISE, BATCH, STEP = 32, 8_192, 0.1
+CONTEXT, WIDTH, ROUNDS = 2, 24, 1
+NOISE, BATCH, STEP = 32, 2_048, 0.2
 #: Event of a text's end, which also stands before its first word.
 END = 0
 
@@ -213,8 +213,8 @@ def train(docs: DataFrame, frequent: list[bytes], event_counts: np.ndarray) -> N
             events = Events({word: 1 + place for place, word in enumerate(frequent)})
             trainer, seen = Trainer(network(start), shares, number), 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500)
+                for at in range(0, batch.num_rows, 2_000):
+                    part = batch.slice(at, 2_000)
                     texts = [events.of(tokens(text)) for text, own in
                              zip(part.column("text").to_pylist(), part.column("learn").to_pylist(), strict=True) if own]
                     if texts:
@@ -286,8 +286,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
             counts.update(zip(cell, _unpack_counts(answers[bucket]).tolist(), strict=True))
         events = Events({word: 1 + place for place, word in enumerate(frequent)})
         found = []
-        for at in range(0, len(split), 2_000):
-            chosen = split[at:at + 2_000]
+        for at in range(0, len(split), 10_000):
+            chosen = split[at:at + 10_000]
             lengths = np.array([len(words) + 1 for words in chosen])
             line, before = contexts([events.of(words) for words in chosen])
             seen = np.concatenate([np.append(np.fromiter(map(counts.__getitem__, words), np.int64, len(words)), ends)

@@ -168,3 +168,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) ->
     return sets.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``."""
+    others = group_near_duplicates(docs, words, percent).where(~F.col("kept"))
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -63,3 +63,16 @@ def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes]) -> DataFr
 
     as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
     return as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))
+
+
+def filter_texts(docs: DataFrame, start: Callable[[], Callable[[bytes], bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text the function from ``start()`` accepts; a NULL text is read as an empty one."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accepts = start()
+        for batch in batches:
+            yield batch.filter(pa.array([accepts(text or b"") for text in batch.column(place).to_pylist()], pa.bool_()))
+
+    as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
+    return as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayside.llm.sums import in_part
-from wayside.llm.texts import map_texts, words
+from wayside.llm.texts import filter_texts, map_texts, words
 from wayside.llm.word_tables import pack, unpack
 
 #: Most labelled documents to learn from, and most words and beginnings to learn.
@@ -150,6 +150,22 @@ def toxicity(text: bytes, weights: dict[bytes, float]) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
+def fit(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> dict[bytes, float]:
+    """Term weights learnt from labelled documents outside fold ``held_out``."""
+    usable = labels.where(F.col("toxic").isin(0, 1) & (in_part("doc_id", folds) != held_out))
+    share = min(1.0, EXAMPLES / max(1, usable.count()))
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+    def summarise() -> Callable[[bytes], tuple]:
+        patterns = [re.compile(f"{line} ".encode()) for line in PATTERNS.strip("\n").splitlines()]
+        return lambda text: summary(text, patterns)
+
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
+    texts = map_texts(chosen.withColumn("doc_id", F.struct("doc_id", "toxic")), summarise, "found binary, patterns binary")
+    return learn([(bytes(row["found"]), bytes(row["patterns"]), row["toxic"])
+                  for row in texts.select("doc_id.*", "found", "patterns").orderBy("doc_id").collect()])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     """Chance that each text of ``docs(doc_id, text)`` is toxic.
 
@@ -161,19 +177,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     or none, every text gets that class's score (none: not toxic). Other
     columns are ignored.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1) & (in_part("doc_id", folds) != held_out))
-    share = min(1.0, EXAMPLES / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-
-    def summarise() -> Callable[[bytes], tuple]:
-        patterns = [re.compile(f"{line} ".encode()) for line in PATTERNS.strip("\n").splitlines()]
-        return lambda text: summary(text, patterns)
-
-    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id")
-    texts = map_texts(chosen.withColumn("doc_id", F.struct("doc_id", "toxic")), summarise, "found binary, patterns binary")
-    examples = [(bytes(row["found"]), bytes(row["patterns"]), row["toxic"])
-                for row in texts.select("doc_id.*", "found", "patterns").orderBy("doc_id").collect()]
-    weights = learn(examples)
+    weights = fit(docs, labels, folds, held_out)
     scored = map_texts(docs, lambda: lambda text: (toxicity(text, weights),), "score double")
     return scored.select("doc_id", F.coalesce(in_part("doc_id", folds) == held_out, F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """The rows of ``docs`` that ``score_toxicity`` scores below 0.5, with all their columns."""
+    weights = fit(docs, labels, folds, held_out)
+    return filter_texts(docs, lambda: lambda text: toxicity(text, weights) < 0.5)
