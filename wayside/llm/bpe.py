@@ -66,15 +66,18 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return ids
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the ids of each whole text of ``docs(doc_id, text)``.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer. ``ids`` is
     binary, four bytes an id, little-endian, and equals what the tokenizer
     gives for the whole text without special tokens added. NULL and empty
     texts have no ids, repeated rows give repeated results, and an empty
-    table an empty one; other columns are ignored.
+    table an empty one; other columns are ignored. With ``decoded``, the ids
+    are also joined with their pieces on the spot, and ``text`` is what they
+    decode to.
     """
+    by_id = docs.sparkSession.sparkContext.broadcast(piece_list(definition)) if decoded else None
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     buckets = bucket_count(docs)
 
@@ -98,11 +101,15 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
         for bucket, cell in word_cells(distinct_words(texts), buckets).items():
             ids.update(zip(cell, _unpack_ids(answers[bucket]), strict=True))
         joined = [b"".join(map(ids.__getitem__, split_words(text))) for text in texts]
-        return pa.table({"doc_id": block.column("doc_id"), "ids": pa.array(joined, pa.binary())})
+        found = {"doc_id": block.column("doc_id"), "ids": pa.array(joined, pa.binary())}
+        if by_id:
+            found["text"] = pa.array([join_pieces(ids, by_id.value) for ids in joined], pa.string())
+        return pa.table(found)
 
     answers = (texts.mapInArrow(list_words, "block string, bucket int, words binary")
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, answer binary"))
-    return with_answers(texts, answers, join_ids, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return with_answers(texts, answers, join_ids, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
+                        + ", text string" * decoded)
 
 
 def distinct_words(texts: list[bytes]) -> set[bytes]:
@@ -127,37 +134,38 @@ def _unpack_ids(packed: bytes) -> list[bytes]:
     return [data[start:end] for start, end in zip([4 * (1 + count), *ends], ends, strict=False)]
 
 
-def pieces(spark, definition: str) -> DataFrame:
-    """The tokenizer's table ``id, piece``: the bytes that each id stands for."""
+def piece_list(definition: str) -> list[bytes]:
+    """The tokenizer's table of pieces: at each id, the bytes that it stands for."""
     tokenizer = load_tokenizer(definition)
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     added = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
-    rows = [(i, added[i].encode() if i in added else bytes(letters[c] for c in token))
-            for token, i in tokenizer.get_vocab().items()]
-    return spark.createDataFrame(rows, "id int, piece binary")
+    pieces = [b""] * (1 + max(tokenizer.get_vocab().values()))
+    for token, i in tokenizer.get_vocab().items():
+        pieces[i] = added[i].encode() if i in added else bytes(letters[c] for c in token)
+    return pieces
 
 
-def decode(encoded: DataFrame, table: DataFrame) -> DataFrame:
-    """``encoded`` with ``text`` in place of ``ids``, joined from the pieces of ``table(id, piece)``.
+def join_pieces(ids: bytes, by_id: list[bytes]) -> str:
+    """The text of some ids; bytes that do not form UTF-8 are replaced as decoders do."""
+    return b"".join(map(by_id.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
-    The piece table has one row per vocabulary entry (some 50,000), so it is
-    broadcast. Bytes that do not form UTF-8 are replaced as decoders do.
+
+def decode(encoded: DataFrame, definition: str) -> DataFrame:
+    """``encoded`` with ``text`` in place of ``ids``.
+
+    Ids are joined with the table of pieces, which has one row per vocabulary
+    entry (some 50,000) and is therefore broadcast.
     """
-    by_id = [b""] * (table.agg(F.max("id")).first()[0] + 1)
-    for row in table.collect():
-        by_id[row["id"]] = bytes(row["piece"])
-    shared = encoded.sparkSession.sparkContext.broadcast(by_id)
+    by_id = encoded.sparkSession.sparkContext.broadcast(piece_list(definition))
     place = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = shared.value.__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
-                texts = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-                         for ids in part.column(place).to_pylist()]
+                texts = [join_pieces(ids, by_id.value) for ids in part.column(place).to_pylist()]
                 yield part.set_column(place, "text", pa.array(texts, pa.string()))
 
     schema = ", ".join(f"`{name}` {kind}" if name != "ids" else "text string" for name, kind in encoded.dtypes)

@@ -51,13 +51,9 @@ def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = N
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    definition = tokenizer_definition()
-    encoded = bpe.encode(Tables(spark, tables_dir).documents, definition)
-    counted = encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-                             F.sha2("ids", 256).alias("ids_sha256"), "ids")
-    decoded = bpe.decode(counted, bpe.pieces(spark, definition))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256",
-                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+    both = bpe.encode(Tables(spark, tables_dir).documents, tokenizer_definition(), decoded=True)
+    return both.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

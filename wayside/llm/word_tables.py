@@ -46,7 +46,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Tab
         for at in range(0, batch.num_rows, 1_000):
             part = batch.slice(at, 1_000)
             kept.append(part)
-            size += sum(map(len, part.column(part.num_columns - 1).to_pylist()))
+            size += part.column(part.num_columns - 1).nbytes
             if size >= BLOCK_BYTES:
                 yield f"{task}-{number}", pa.Table.from_batches(kept)
                 number, kept, size = number + 1, [], 0
