@@ -154,11 +154,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, table in text_blocks(batches):
             counts: Counter[bytes] = Counter()
-            others = []
+            others: set[bytes] = set()
             for text, learn in zip(table.column("text").to_pylist(), table.column("learn").to_pylist(), strict=True):
-                counts.update(tokens(text)) if learn else others.append(text)
-            for text in others:
-                counts.update(dict.fromkeys(set(tokens(text)) - counts.keys(), 0))
+                (counts if learn else others).update(tokens(text))
+            counts.update(dict.fromkeys(others, 0))
             cells = word_cells(counts, buckets)
             numbers = [_pack_counts([counts[word] for word in cell]) for cell in cells.values()]
             yield pa.RecordBatch.from_arrays(
@@ -213,8 +212,8 @@ def train(docs: DataFrame, frequent: list[bytes], event_counts: np.ndarray) -> N
             events = Events({word: 1 + place for place, word in enumerate(frequent)})
             trainer, seen = Trainer(network(start), shares, number), 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 2_000):
-                    part = batch.slice(at, 2_000)
+                for at in range(0, batch.num_rows, 1_000):
+                    part = batch.slice(at, 1_000)
                     texts = [events.of(tokens(text)) for text, own in
                              zip(part.column("text").to_pylist(), part.column("learn").to_pylist(), strict=True) if own]
                     if texts:
@@ -280,14 +279,17 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
 
     def score(block: pa.Table, answers: dict[int, bytes]) -> pa.Table:
         net = Network(*parts)
-        split = [tokens(text) for text in block.column("text").to_pylist()]
+        texts = block.column("text").to_pylist()
+        distinct: set[bytes] = set()
+        for text in texts:
+            distinct.update(tokens(text))
         counts: dict[bytes, int] = {}
-        for bucket, cell in word_cells(set().union(*split), buckets).items():
+        for bucket, cell in word_cells(distinct, buckets).items():
             counts.update(zip(cell, _unpack_counts(answers[bucket]).tolist(), strict=True))
         events = Events({word: 1 + place for place, word in enumerate(frequent)})
         found = []
-        for at in range(0, len(split), 10_000):
-            chosen = split[at:at + 10_000]
+        for at in range(0, len(texts), 1_000):
+            chosen = [tokens(text) for text in texts[at:at + 1_000]]
             lengths = np.array([len(words) + 1 for words in chosen])
             line, before = contexts([events.of(words) for words in chosen])
             seen = np.concatenate([np.append(np.fromiter(map(counts.__getitem__, words), np.int64, len(words)), ends)
