@@ -11,6 +11,7 @@ from wayside.functions.periods import (
     decade_start,
     month_start,
     utc_date,
+    with_periods,
 )
 from wayside.functions.text import (
     blank_to_null,

@@ -44,10 +44,13 @@ def field_text(v: Column | str, key: str) -> Column:
     """A key of a VARIANT object as text.
 
     A string reads as itself and a number or boolean as its JSON text (1890
-    gives ``'1890'``); a JSON null, an absent key, an object or an array give
-    NULL.
+    gives ``'1890'``, 45.0 gives ``'45.0'``); a JSON null, an absent key, an
+    object or an array give NULL.
     """
     path = f"$.{key}"
     kind = F.schema_of_variant(F.variant_get(_col(v), path, "variant"))
     nested = F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY"))
-    return F.when(~nested, F.try_variant_get(_col(v), path, "string"))
+    text = F.try_variant_get(_col(v), path, "string")
+    # Decimals lose their closing zeros; whole numbers up to 18 digits are not decimals.
+    whole = F.startswith(kind, F.lit("DECIMAL")) & text.rlike(r"^-?\d{1,18}$")
+    return F.when(~nested, F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text))

@@ -41,7 +41,11 @@ def decade_label(y: Column | str) -> Column:
 
 def calendar_years(spark: SparkSession, first: int = 1600, last: int = 2030) -> DataFrame:
     """Year dimension, both ends included: calendar_year, decade_start, century_start, decade_label."""
-    years = spark.range(first, last + 1).select(F.col("id").alias("calendar_year"))
+    return with_periods(spark.range(first, last + 1).select(F.col("id").alias("calendar_year")))
+
+
+def with_periods(years: DataFrame) -> DataFrame:
+    """``calendar_year`` with decade_start, century_start and decade_label."""
     return years.select(
         "calendar_year",
         decade_start("calendar_year").alias("decade_start"),

@@ -19,7 +19,7 @@ from wayside import schemas
 from wayside.operators import regions
 from wayside.operators.upsert import apply_versions
 from wayside.operators.watermark import last_cursor, last_cursor_value
-from wayside.plans import ingest, links, marts, models, osm_audit, reports
+from wayside.plans import history, ingest, links, marts, models, osm_audit, reports
 from wayside.session import work_folder
 from wayside.sources.payloads import (
     distinct_payloads,
@@ -31,9 +31,12 @@ from wayside.sources.payloads import (
 from wayside.sources.store import AppendLog, SnapshotTable
 from wayside.sources.tables import Tables
 from wayside.streaming import monitor, object_stream, payload_stream
+from wayside.streaming.landing import table_source
 
 # Region reported by the single-region map layer and coverage audit.
 MAP_REGION = "gorzanskie"
+# Date of the duplicate report run that the summary describes.
+DUPLICATE_RUN_DATE = "2026-07-01"
 
 
 def clean_osm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,10 +446,31 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.orderBy("distance_m", "record_uid_a", "record_uid_b")
 
 
+def duplicate_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run date and pair total of the duplicate report, written as a table of their own."""
+    bands = reports.duplicate_summary_by_band(
+        models.duplicate_positions(models.shrines(Tables(spark, tables_dir).objects)))
+    total = bands.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pair_count"))
+    summary = SnapshotTable(spark, f"{work_folder(spark, 'duplicate_report_summary')}/summary")
+    summary.write(total.select(F.lit(DUPLICATE_RUN_DATE).alias("run_date"), "pair_count"))
+    return summary.read()
+
+
+def calendar_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every year from the first to the last recorded death, with its decade and century."""
+    return models.death_years(models.death_periods(models.persons(Tables(spark, tables_dir).objects)))
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every app record, with when it applied and what it changed."""
+    t = Tables(spark, tables_dir)
+    return history.record_history(t.objects, t.object_changes)
+
+
 def duplicate_summary_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate pairs and records per type and distance band."""
     return reports.duplicate_summary_by_band(
-        models.duplicate_candidates(models.shrines(Tables(spark, tables_dir).objects)))
+        models.duplicate_positions(models.shrines(Tables(spark, tables_dir).objects)))
 
 
 def stacked_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,7 +480,7 @@ def stacked_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate shrine records grouped into connected clusters."""
-    return links.duplicate_clusters(models.duplicate_candidates(models.shrines(Tables(spark, tables_dir).objects)))
+    return links.duplicate_clusters(models.shrines(Tables(spark, tables_dir).objects))
 
 
 def _region_box(t: Tables, region: str):
@@ -511,8 +535,8 @@ def run_object_stream(spark: SparkSession, tables_dir: str, source: str, pattern
 
 def upsert_object_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed change feed applied as a stream, landing day after landing day."""
-    return run_object_stream(spark, tables_dir, tables_dir, "object_changes.parquet",
-                             work_folder(spark, "object_stream")).table
+    source, pattern = table_source(spark, Tables(spark, tables_dir).path("object_changes"))
+    return run_object_stream(spark, tables_dir, source, pattern, work_folder(spark, "object_stream")).table
 
 
 def death_timeline_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,8 +549,8 @@ def landed_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, keys and new keys of the change feed per landing day, from a stream."""
     t = Tables(spark, tables_dir)
     folder = work_folder(spark, "landed_changes")
-    return monitor.landed_changes_per_day(spark, tables_dir, "object_changes.parquet", t.objects, f"{folder}/state",
-                                          f"{folder}/checkpoint")
+    source, pattern = table_source(spark, t.path("object_changes"))
+    return monitor.landed_changes_per_day(spark, source, pattern, t.objects, f"{folder}/state", f"{folder}/checkpoint")
 
 
 def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -536,7 +560,8 @@ def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     target = SnapshotTable(spark, f"{folder}/osm_objects", seed=t.path("osm_objects"),
                            schema=schemas.OSM_OBJECTS, partition_by=OSM_PARTITIONS)
     log = AppendLog(spark, f"{folder}/sync_log")
-    return payload_stream.upsert_osm_payload_stream(spark, tables_dir, "osm_payloads.parquet", t.region_boxes,
+    source, pattern = table_source(spark, t.path("osm_payloads"))
+    return payload_stream.upsert_osm_payload_stream(spark, source, pattern, t.region_boxes,
                                                     target, log,
                                                     SnapshotTable(spark, f"{folder}/quarantine"),
                                                     f"{folder}/checkpoint")

@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from wayside.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges``; component = smallest vertex id."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
               .withColumnRenamed("a", "v").checkpoint())
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so the rounds end
         incoming = (both.join(labels.withColumnRenamed("v", "b"), "b")
                     .groupBy("a").agg(F.min("label").alias("_in"))
                     .withColumnRenamed("a", "v"))
@@ -44,4 +43,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayside.functions.geo import EARTH_RADIUS_M, distance_m, ecef
-from wayside.session import spread
 
 DEFAULT_HOT_CELL_ROWS = 5_000
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -86,7 +85,6 @@ def radius_join(
     on = on or []
     q = radius_m * (1 + 1e-6)
     side = 2 * q
-    left, right = spread(left), spread(right)
     a = _touched_cells(_with_xyz(left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()),
                                  left_lat, left_lon, earth_radius_m), side, q)
     b = _own_cell(_with_xyz(right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()),

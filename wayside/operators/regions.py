@@ -1,13 +1,12 @@
 """Fetch regions: containment of points in bounding boxes and per-region counts.
 
-The region list is configuration (one row per administrative region), so it
-is broadcast after its size is checked; the containment test is a
-broadcast nested-loop join of each point with the few enabled boxes.
+The region list is configuration (one row per administrative region), but no
+join here depends on it being short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BOXES = 10_000
@@ -20,13 +19,6 @@ def enabled_boxes(region_boxes: DataFrame) -> DataFrame:
                     "south", "west", "north", "east"))
 
 
-def _boxes_side(boxes: DataFrame) -> DataFrame:
-    n = boxes.count()
-    if n > MAX_BROADCAST_BOXES:
-        raise ValueError(f"{n} fetch regions exceed the broadcast limit of {MAX_BROADCAST_BOXES}")
-    return F.broadcast(boxes)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_BOXES) -> DataFrame:
     """``df`` marked for broadcast when its counted size is at most ``max_rows``; else as it is.
 
@@ -40,14 +32,21 @@ def assign_regions(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: s
     """One row per point and containing box (edges included), with the box's voivodeship and ordinal.
 
     Points outside every box are dropped; a point in two overlapping boxes
-    gives two rows.
+    gives two rows. Boxes are listed under every one-degree cell they touch,
+    so points meet them in an equi-join that works for any number of boxes.
     """
-    b = _boxes_side(boxes.select(F.col("ordinal").alias("_ordinal"), F.col("voivodeship").alias("_region"),
-                                 "south", "west", "north", "east"))
+    def degrees(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(low), F.floor(high)))
+
+    b = (boxes.where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
+         .select(F.col("ordinal").alias("_ordinal"), F.col("voivodeship").alias("_region"),
+                 "south", "west", "north", "east")
+         .withColumn("_row", degrees("south", "north")).withColumn("_column", degrees("west", "east")))
+    cells = points.withColumn("_row", F.floor(lat)).withColumn("_column", F.floor(lon))
     inside = (F.col(lat).between(F.col("south"), F.col("north"))
               & F.col(lon).between(F.col("west"), F.col("east")))
-    return (points.join(b, inside, "inner")
-            .drop("south", "west", "north", "east")
+    return (cells.join(b, ["_row", "_column"]).where(inside)
+            .drop("south", "west", "north", "east", "_row", "_column")
             .withColumnRenamed("_region", "voivodeship")
             .withColumnRenamed("_ordinal", "ordinal"))
 

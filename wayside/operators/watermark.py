@@ -51,5 +51,9 @@ def last_cursor_value(sync_log: DataFrame | None) -> str | None:
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 cursor such as ``2026-05-30T02:57:40Z`` as a timestamp; NULL if unreadable."""
-    return text.try_cast("timestamp")
+    """An ISO-8601 cursor such as ``2026-05-30T02:57:40Z`` as a timestamp; unreadable text is an error.
+
+    A NULL would silently select nothing in a comparison.
+    """
+    message = F.concat(F.lit("unreadable cursor: "), F.coalesce(text, F.lit("NULL")))
+    return F.coalesce(text.try_cast("timestamp"), F.raise_error(message).cast("timestamp"))

@@ -108,7 +108,8 @@ def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTabl
     n = batch.count()
     steps = ["watermark", "extract"]
     if n == 0:
-        return LoadResult(current, 0, "incremental" if exists else "full", False, steps + ["skip"])
+        stored = current.select(*spec.schema.fieldNames()) if current is not None else None
+        return LoadResult(stored, 0, "incremental" if exists else "full", False, steps + ["skip"])
     staging.write(batch)
     staged = staging.read()
     reduced = reduce_batch(staged, spec)
@@ -161,7 +162,7 @@ def load_osm_payloads(payloads: DataFrame, region_boxes: DataFrame, target: Snap
     rows of every point in the batch are replaced; then one sync-log row
     (greatest non-empty base timestamp, ``run_at``) is appended, unless
     ``append_cursor`` is False (a stop between merge and cursor). An empty
-    batch merges and appends nothing.
+    batch leaves staging as it is, and merges and appends nothing.
     """
     pb = payload_batch(payloads, region_boxes)
     steps = []
@@ -172,12 +173,12 @@ def load_osm_payloads(payloads: DataFrame, region_boxes: DataFrame, target: Snap
             steps.append("quarantine")
     current = target.read()
     mode = MODE_INCREMENTAL if sync_log.exists() and not sync_log.read().isEmpty() else MODE_FULL
+    if pb.elements.isEmpty():
+        return LoadResult(current, 0, mode, False, steps + ["skip"])
     staging.write(pb.batch)
     batch = staging.read()
     n = batch.count()
     steps.append("stage")
-    if n == 0:
-        return LoadResult(current, 0, mode, True, steps + ["skip"])
     merged = replace_by_key(current.select(*schemas.OSM_OBJECTS.fieldNames()) if current is not None else None,
                             batch, "osm_id")
     target.write(merged)
@@ -246,11 +247,11 @@ def load_osm_nodes(nodes: DataFrame, region_boxes: DataFrame, target: SnapshotTa
     cursor = last_cursor_value(log)
     mode = MODE_INCREMENTAL if cursor is not None else MODE_FULL
     rows = node_batch(nodes, region_boxes, cursor, run_at)
+    if rows.isEmpty():
+        return LoadResult(target.read(), 0, mode, False, ["skip"])
     staging.write(rows.select(*schemas.OSM_OBJECTS.fieldNames(), "edited_at"))
     staged = staging.read()
     n = staged.count()
-    if n == 0:
-        return LoadResult(target.read(), 0, mode, True, ["stage", "skip"])
     current = target.read()
     batch = staged.select(*schemas.OSM_OBJECTS.fieldNames())
     merged = replace_by_key(current.select(*schemas.OSM_OBJECTS.fieldNames()) if current is not None else None,

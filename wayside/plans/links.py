@@ -16,7 +16,7 @@ from wayside.functions import valid_coords
 from wayside.functions.geo import EARTH_RADIUS_M
 from wayside.operators.components import connected_components
 from wayside.operators.radius_join import radius_join
-from wayside.plans.models import DUPLICATE_RADIUS_M
+from wayside.plans.models import DUPLICATE_RADIUS_M, duplicate_pairs, duplicate_points, duplicate_positions
 from wayside.session import checkpoint_root
 
 
@@ -72,26 +72,27 @@ def nearest_match(app_points: DataFrame, map_points: DataFrame, radius_m: float
             .select("record_uid", F.col("_best.b_id").alias("osm_id"), F.col("_best.d").alias("distance_m")))
 
 
-def duplicate_clusters(pairs: DataFrame) -> DataFrame:
+def duplicate_clusters(shrines_df: DataFrame) -> DataFrame:
     """Records linked through chains of duplicate pairs, grouped into components.
 
     Output per record in any pair: record_uid, cluster_id (smallest
-    record_uid of its component), cluster_size and the shared type. The pairs
-    are checkpointed once, since the component search and the type lookup
-    both read them.
+    record_uid of its component), cluster_size and the shared type. Records at
+    one position are linked through its smallest record_uid, so only positions
+    are searched and joined.
     """
-    checkpoint_root(pairs.sparkSession)
-    pairs = pairs.select("record_uid_a", "record_uid_b", "custom_document_type_id_a",
-                         "custom_document_type_id_b").checkpoint()
-    comps = connected_components(pairs, "record_uid_a", "record_uid_b")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    types = (pairs.select(F.col("record_uid_a").alias("vertex"), F.col("custom_document_type_id_a").alias("type_id"))
-             .unionByName(pairs.select(F.col("record_uid_b").alias("vertex"),
-                                       F.col("custom_document_type_id_b").alias("type_id")))
-             .groupBy("vertex").agg(F.min("type_id").alias("type_id")))
-    return (comps.join(sizes, "component").join(types, "vertex")
-            .select(F.col("vertex").alias("record_uid"), F.col("component").alias("cluster_id"),
-                    "cluster_size", "type_id"))
+    checkpoint_root(shrines_df.sparkSession)
+    positions = duplicate_positions(shrines_df).checkpoint()
+    pairs = duplicate_pairs(positions.drop("records"))
+    groups = (connected_components(pairs, "record_uid_a", "record_uid_b")
+              .select(F.col("vertex").alias("record_uid"), F.col("component")))
+    placed = (positions.join(groups, "record_uid", "left")
+              .where((F.col("records") > 1) | F.col("component").isNotNull())
+              .withColumn("cluster_id", F.coalesce("component", "record_uid")))
+    sizes = placed.groupBy("cluster_id").agg(F.sum("records").alias("cluster_size"))
+    named = placed.join(sizes, "cluster_id").select("custom_document_type_id", "lat", "lon", "cluster_id", "cluster_size")
+    return (duplicate_points(shrines_df).select("record_uid", "custom_document_type_id", "lat", "lon")
+            .join(named, ["custom_document_type_id", "lat", "lon"])
+            .select("record_uid", "cluster_id", "cluster_size", F.col("custom_document_type_id").alias("type_id")))
 
 
 def density_grid(app_points: DataFrame, map_points: DataFrame, cells_per_degree: int = 10) -> DataFrame:

@@ -34,6 +34,7 @@ from wayside.functions import (
     valid_coords,
 )
 from wayside.functions.geo import EARTH_RADIUS_M
+from wayside.functions.periods import with_periods
 from wayside.operators.radius_join import DEFAULT_HOT_CELL_ROWS, radius_join
 from wayside.operators.regions import broadcast_if_small
 from wayside.session import spread
@@ -190,39 +191,68 @@ def calendar_years(spark: SparkSession, first: int = 1600, last: int = 2030) ->
     return _calendar_years(spark, first, last)
 
 
+def death_years(periods: DataFrame) -> DataFrame:
+    """The year dimension over the years from the first to the last death in ``periods``."""
+    ends = periods.agg(F.min("death_year").alias("first"), F.max("death_year").alias("last"))
+    years = (ends.where(F.col("first").isNotNull())
+             .select(F.explode(F.sequence(F.col("first").cast("long"), F.col("last").cast("long"))).alias("calendar_year")))
+    return with_periods(years)
+
+
 def duplicate_points(shrines_df: DataFrame) -> DataFrame:
     """Shrine rows with coordinates in range, the input of the duplicate search."""
     return shrines_df.where(valid_coords("lat", "lon"))
 
 
-def duplicate_candidates(shrines_df: DataFrame, radius_m: float = DUPLICATE_RADIUS_M,
-                         earth_radius_m: float = EARTH_RADIUS_M,
-                         hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
-    """Unordered pairs of same-type shrine records within ``radius_m`` metres.
+def duplicate_pairs(points: DataFrame, radius_m: float = DUPLICATE_RADIUS_M,
+                    earth_radius_m: float = EARTH_RADIUS_M,
+                    hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Unordered pairs of same-type points within ``radius_m`` metres, in no order.
 
-    Each pair appears once with ``record_uid_a < record_uid_b``. The radius
-    test uses the exact distance and the band the rounded one. Points at one
-    spot all pair with each other; pairs are not grouped transitively.
+    ``points`` has ``record_uid, custom_document_type_id, lat, lon``; any
+    other columns travel along. Columns of the two sides end in ``_a`` and
+    ``_b``, and ``record_uid_a < record_uid_b``. The radius test uses the
+    exact distance and ``distance_bucket`` the rounded ``distance_m``.
     """
-    pts = duplicate_points(shrines_df).select(
-        "record_uid", "custom_document_type_id",
-        type_label("custom_document_type_id").alias("object_type"),
-        "place", "address", "additional_info", F.col("year_raw").alias("year"), "lat", "lon")
-    a = pts.select(*[F.col(c).alias(f"{c}_a") for c in pts.columns])
-    b = pts.select(*[F.col(c).alias(f"{c}_b") for c in pts.columns])
+    a = points.select(*[F.col(c).alias(f"{c}_a") for c in points.columns])
+    b = points.select(*[F.col(c).alias(f"{c}_b") for c in points.columns])
     pairs = radius_join(
         a, b, radius_m, "lat_a", "lon_a", "lat_b", "lon_b",
         on=[("custom_document_type_id_a", "custom_document_type_id_b")],
         condition=F.col("record_uid_a") < F.col("record_uid_b"),
         left_id="record_uid_a", distance_col="_distance",
         earth_radius_m=earth_radius_m, hot_cell_rows=hot_cell_rows)
-    dist = F.round(F.col("_distance"), 2)
+    distance = F.round(F.col("_distance"), 2)
+    return (pairs.withColumn("distance_m", distance)
+            .withColumn("distance_bucket", band_code(distance, DISTANCE_BANDS)).drop("_distance"))
+
+
+def duplicate_positions(shrines_df: DataFrame) -> DataFrame:
+    """Distinct positions per record type: ``record_uid`` (the smallest there) and ``records`` (how many)."""
+    return (duplicate_points(shrines_df).groupBy("custom_document_type_id", "lat", "lon")
+            .agg(F.min("record_uid").alias("record_uid"), F.count(F.lit(1)).alias("records")))
+
+
+def duplicate_candidates(shrines_df: DataFrame, radius_m: float = DUPLICATE_RADIUS_M,
+                         earth_radius_m: float = EARTH_RADIUS_M,
+                         hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Unordered pairs of same-type shrine records within ``radius_m`` metres, nearest first.
+
+    Each pair appears once with ``record_uid_a < record_uid_b``. Points at one
+    spot all pair with each other; pairs are not grouped transitively. The
+    search joins ids and coordinates only; texts are attached to its pairs.
+    """
+    rows = duplicate_points(shrines_df)
+    points = spread(rows.select("record_uid", "custom_document_type_id", "lat", "lon"))
+    pairs = duplicate_pairs(points, radius_m, earth_radius_m, hot_cell_rows)
+    texts = rows.select("record_uid", type_label("custom_document_type_id").alias("object_type"),
+                        "place", "address", "additional_info", F.col("year_raw").alias("year"))
+    for side in "ab":
+        pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]), f"record_uid_{side}")
     side = ["record_uid", "custom_document_type_id", "object_type", "place", "address", "additional_info", "year"]
     return (pairs
             .select(*[f"{c}_a" for c in side], *[f"{c}_b" for c in side],
-                    "lat_a", "lon_a", "lat_b", "lon_b",
-                    dist.alias("distance_m"),
-                    band_code(dist, DISTANCE_BANDS).alias("distance_bucket"))
+                    "lat_a", "lon_a", "lat_b", "lon_b", "distance_m", "distance_bucket")
             .orderBy("distance_m", "record_uid_a", "record_uid_b"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayside.functions import (
+    DISTANCE_BANDS,
+    band_code,
     AGE_BANDS,
     blank_to_null,
     decade_start,
@@ -26,7 +28,7 @@ from wayside.functions import (
     utc_date,
 )
 from wayside.operators.watermark import high_watermark, watermark_literal
-from wayside.plans.models import MAX_AGE
+from wayside.plans.models import MAX_AGE, duplicate_pairs
 
 # ---------------------------------------------------------------------------
 # Deaths and people
@@ -286,16 +288,26 @@ def duplicate_report(pairs: DataFrame) -> DataFrame:
             .orderBy("distance_m", "record_uid_a", "record_uid_b"))
 
 
-def duplicate_summary_by_band(pairs: DataFrame) -> DataFrame:
+def duplicate_summary_by_band(positions: DataFrame) -> DataFrame:
     """Pairs and distinct records involved per record type and distance band.
 
-    Each pair contributes both of its records, so one aggregation counts
-    pairs (rows / 2) and distinct records together.
+    Works on ``models.duplicate_positions``: n records at one position make
+    n(n-1)/2 pairs, and two positions of n and m records n*m, so records that
+    pile up at one spot are never paired one by one.
     """
-    sides = pairs.select(F.col("custom_document_type_id_a").alias("type_id"), "distance_bucket",
-                         F.explode(F.array("record_uid_a", "record_uid_b")).alias("_uid"))
-    return (sides.groupBy("type_id", "distance_bucket")
-            .agg((F.count(F.lit(1)) / 2).cast("long").alias("pairs"), F.countDistinct("_uid").alias("records")))
+    none = F.lit(0.0)
+    stacked = positions.where(F.col("records") > 1).select(
+        F.col("custom_document_type_id").alias("type_id"), band_code(none, DISTANCE_BANDS).alias("distance_bucket"),
+        "record_uid", "records", (F.col("records") * (F.col("records") - 1)).alias("pair_sides"))
+    pairs = duplicate_pairs(positions)
+    sides = [pairs.select(F.col("custom_document_type_id_a").alias("type_id"), "distance_bucket",
+                          F.col(f"record_uid_{side}").alias("record_uid"), F.col(f"records_{side}").alias("records"),
+                          (F.col("records_a") * F.col("records_b")).alias("pair_sides")) for side in "ab"]
+    per_position = (stacked.unionByName(sides[0]).unionByName(sides[1])
+                    .groupBy("type_id", "distance_bucket", "record_uid")
+                    .agg(F.first("records").alias("records"), F.sum("pair_sides").alias("pair_sides")))
+    return (per_position.groupBy("type_id", "distance_bucket")
+            .agg((F.sum("pair_sides") / 2).cast("long").alias("pairs"), F.sum("records").alias("records")))
 
 
 def stacked_positions(shrines_with_creator: DataFrame, min_records: int = 3) -> DataFrame:

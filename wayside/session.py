@@ -9,6 +9,7 @@ is only chosen here when the session has none, as in local runs and tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,12 +22,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="wayside-checkpoints-")
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = local_folder(sc.master)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
 
+def local_folder(master: str) -> str:
+    """A new temporary folder, for a session whose driver and executors share one machine."""
+    if not re.fullmatch(r"local(\[[^-]*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir is not set: a session on {master} needs a folder that all machines share")
+    return tempfile.mkdtemp(prefix="wayside-checkpoints-")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of job ``name`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
@@ -40,6 +49,8 @@ def spread(df: DataFrame) -> DataFrame:
     task, which leaves costly per-row work (parsing JSON text) on a single
     core. Tables with at least as many splits as cores, the usual case for
     large inputs, are returned unchanged, so this adds no shuffle at scale.
+    ``df`` must come straight from a scan: counting the partitions behind a
+    shuffle would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -2,10 +2,11 @@
 
 A landed payload is one row ``(voivodeship, fetched_at, body)`` where the body
 is the JSON response: ``osm3s.timestamp_osm_base`` (the data's cut-off time,
-ISO text) and ``elements``, a list of ``{type, id, lat, lon, tags}``. Bodies
-are parsed once, to VARIANT, so a cut-off body is recognised as invalid
-rather than silently read as an empty list, and one malformed element cannot
-void the rest of its response.
+ISO text) and ``elements``, a list of ``{type, id, lat, lon, tags}``. A body
+is read as the texts of its elements, and each element is parsed on its own:
+bodies may be of any length (a VARIANT of a whole document may not), a
+cut-off body is recognised as invalid rather than silently read as an empty
+list, and one malformed element cannot void the rest of its response.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from wayside.schemas import POINT_TAGS
 STATUS_OK = "ok"
 STATUS_INVALID = "invalid_json"
 STATUS_NO_ELEMENTS = "no_elements"
+BODY = "osm3s struct<timestamp_osm_base:string>, elements array<string>, _unread string"
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -27,23 +29,27 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``status``, ``base_timestamp`` and ``_elements`` (array of VARIANT).
+    """Payload rows with ``status``, ``base_timestamp`` and ``_elements`` (an array of JSON texts).
 
     ``status`` is ``'invalid_json'`` when the body does not parse,
     ``'no_elements'`` when it parses without an elements list, else ``'ok'``.
     ``base_timestamp`` is the text of ``osm3s.timestamp_osm_base`` (``''``
     kept; NULL when absent or invalid).
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = payloads.select(*[c for c in payloads.columns if c != "body"], v.alias("_doc"))
-    elements = F.try_variant_get(F.col("_doc"), "$.elements", "array<variant>")
+    document = F.from_json("body", BODY, {"columnNameOfCorruptRecord": "_unread"})
+    others = [c for c in payloads.columns if c != "body"]
+    parsed = payloads.select(*others, document.alias("_doc"))
+    unread = F.col("_doc._unread")
+    # Valid JSON of another shape (a bare list, elements that are no list) is unread too.
+    other_shape = F.try_parse_json(unread)
     return parsed.select(
-        *[c for c in payloads.columns if c != "body"],
-        F.when(F.col("_doc").isNull(), F.lit(STATUS_INVALID))
-         .when(elements.isNull(), F.lit(STATUS_NO_ELEMENTS))
+        *others,
+        F.when(F.col("_doc").isNull() | (unread.isNotNull() & other_shape.isNull()), F.lit(STATUS_INVALID))
+         .when(unread.isNotNull() | F.col("_doc.elements").isNull(), F.lit(STATUS_NO_ELEMENTS))
          .otherwise(F.lit(STATUS_OK)).alias("status"),
-        F.try_variant_get(F.col("_doc"), "$.osm3s.timestamp_osm_base", "string").alias("base_timestamp"),
-        elements.alias("_elements"),
+        F.when(unread.isNull(), F.col("_doc.osm3s.timestamp_osm_base"))
+         .otherwise(F.try_variant_get(other_shape, "$.osm3s.timestamp_osm_base", "string")).alias("base_timestamp"),
+        F.when(unread.isNull(), F.col("_doc.elements")).alias("_elements"),
     )
 
 
@@ -71,8 +77,8 @@ def flatten_payloads(parsed: DataFrame) -> DataFrame:
     no rows without a separate status filter (which would parse them again).
     """
     e = (parsed.select("voivodeship", "fetched_at", "base_timestamp",
-                       F.posexplode_outer("_elements").alias("_pos", "_e"))
-         .where(F.col("_e").isNotNull()))
+                       F.posexplode("_elements").alias("_pos", "_text"))
+         .withColumn("_e", F.try_parse_json("_text")))
     tags = F.try_variant_get(F.col("_e"), "$.tags", "map<string,string>")
     return e.select(
         F.try_variant_get(F.col("_e"), "$.id", "bigint").alias("id"),
