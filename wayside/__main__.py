@@ -26,7 +26,7 @@ def available_jobs() -> dict[str, object]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+        if list(inspect.signature(fn).parameters) in (["spark", "tables_dir"], ["spark", "tables_dir", "store"]):
             found[name] = fn
     return found
 
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
+    run.add_argument("--store", help="folder where a load keeps its tables and continues from them in its next run")
     args = parser.parse_args(argv)
 
     known = available_jobs()
@@ -50,8 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in known:
         print(f"unknown job {args.job!r}; see `python -m wayside list`", file=sys.stderr)
         return 2
+    options = {"store": args.store} if args.store else {}
+    if options and "store" not in inspect.signature(known[args.job]).parameters:
+        print(f"{args.job} keeps no tables, so --store has no use", file=sys.stderr)
+        return 2
     spark = SparkSession.builder.appName(f"wayside-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

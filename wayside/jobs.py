@@ -19,7 +19,7 @@ from wayside import schemas
 from wayside.operators import regions
 from wayside.operators.upsert import apply_versions
 from wayside.operators.watermark import last_cursor, last_cursor_value
-from wayside.plans import history, ingest, links, marts, models, osm_audit, reports
+from wayside.plans import daily, history, ingest, links, marts, models, osm_audit, reports
 from wayside.session import work_folder
 from wayside.sources.payloads import (
     distinct_payloads,
@@ -143,9 +143,20 @@ def _load_census(spark: SparkSession, tables_dir: str, folder: str) -> ingest.Lo
                                SnapshotTable(spark, f"{folder}/staging_census"), ingest.CENSUS_SPEC)
 
 
-def ingest_objects_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily incremental load of the app records from the change feed."""
-    return _load_objects(spark, tables_dir, work_folder(spark, "ingest_objects")).table
+def ingest_objects_incremental(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Daily incremental load of the app records from the change feed.
+
+    With a ``store`` folder, the load continues from the table that an
+    earlier run left there.
+    """
+    return _load_objects(spark, tables_dir, store or work_folder(spark, "ingest_objects")).table
+
+
+def run_daily_object_loads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One record load per landing day of the change feed, each from the table of the day before."""
+    folder = store or work_folder(spark, "daily_objects")
+    return daily.load_object_days(Tables(spark, tables_dir).object_changes, _objects_seeded(spark, tables_dir, folder),
+                                  SnapshotTable(spark, f"{folder}/staging_objects"))
 
 
 def ingest_census_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,10 +275,22 @@ def bootstrap_osm_from_payloads(spark: SparkSession, tables_dir: str) -> DataFra
     return res.table
 
 
-def ingest_osm_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily load of the landed responses into the stored map points."""
+def run_daily_osm_loads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One map load per fetch day, each from the points and cursor of the day before; one summary row per run."""
+    t = Tables(spark, tables_dir)
+    folder = store or work_folder(spark, "daily_osm")
+    return daily.load_osm_days(t.osm_payloads, t.region_boxes, *_osm_stores(spark, tables_dir, folder),
+                               AppendLog(spark, f"{folder}/runs"))
+
+
+def ingest_osm_payloads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Daily load of the landed responses into the stored map points.
+
+    With a ``store`` folder, the load continues from the points and cursor
+    that an earlier run left there.
+    """
     t = Tables(spark, tables_dir)
-    target, log, staging, quarantine = _osm_stores(spark, tables_dir, work_folder(spark, "ingest_osm_payloads"))
+    target, log, staging, quarantine = _osm_stores(spark, tables_dir, store or work_folder(spark, "ingest_osm_payloads"))
     return ingest.load_osm_payloads(t.osm_payloads, t.region_boxes, target, log, staging, quarantine,
                                     OSM_RUN_AT).table
 

@@ -67,6 +67,8 @@ class LoadResult:
     mode: str
     staged: bool
     steps: list[str] = field(default_factory=list)
+    elements: int = 0          # elements of a map load's responses, before any reduction
+    cursor: str | None = None  # what a map load appended to the sync log
 
 
 def stage_batch(batch: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -94,13 +96,15 @@ def reduce_batch(staged: DataFrame, spec: RecordSpec, step: Column | None = None
     return best.select(*spec.schema.fieldNames(), *(["_batch_step"] if step is not None else []))
 
 
-def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTable, spec: RecordSpec) -> LoadResult:
+def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTable, spec: RecordSpec,
+                 version: int | None = None) -> LoadResult:
     """Incremental load of one record collection into ``target``.
 
     Reads the watermark, extracts and conforms the batch, writes it to
     staging (replacing the previous staging table), then creates the target
     from the batch when it is missing or empty, or merges the batch by key.
-    An empty batch skips staging and merge.
+    An empty batch skips staging and merge. ``version`` numbers the written
+    table (default: the next number).
     """
     current = target.read()
     exists = current is not None and not current.isEmpty()
@@ -116,9 +120,9 @@ def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTabl
     if exists:
         merged = apply_versions(schemas.conform(current, spec.schema), reduced, spec.key, spec.version,
                                 spec.immutable)
-        target.write(merged)
+        target.write(merged, version)
         return LoadResult(target.read(), n, "incremental", True, steps + ["stage", "merge"])
-    target.write(reduced)
+    target.write(reduced, version)
     return LoadResult(target.read(), n, "full", True, steps + ["stage", "create"])
 
 
@@ -155,46 +159,56 @@ def payload_batch(payloads: DataFrame, region_boxes: DataFrame) -> PayloadBatch:
 
 def load_osm_payloads(payloads: DataFrame, region_boxes: DataFrame, target: SnapshotTable, sync_log: AppendLog,
                       staging: SnapshotTable, quarantine: SnapshotTable | None, run_at: dt.datetime,
-                      append_cursor: bool = True) -> LoadResult:
+                      append_cursor: bool = True, version: int | None = None) -> LoadResult:
     """Load landed responses into the stored map points and record the new cursor.
 
     Invalid bodies go to ``quarantine``; the batch goes to staging; stored
     rows of every point in the batch are replaced; then one sync-log row
     (greatest non-empty base timestamp, ``run_at``) is appended, unless
     ``append_cursor`` is False (a stop between merge and cursor). An empty
-    batch leaves staging as it is, and merges and appends nothing.
+    batch leaves staging as it is, and merges and appends nothing. ``version``
+    numbers the written table and log row (default: the next numbers).
     """
-    pb = payload_batch(payloads, region_boxes)
+    parsed = parse_payloads(distinct_payloads(payloads)).persist()
+    try:
+        return _load_parsed(parsed, region_boxes, target, sync_log, staging, quarantine, run_at, append_cursor, version)
+    finally:
+        parsed.unpersist()
+
+
+def _load_parsed(parsed: DataFrame, region_boxes: DataFrame, target: SnapshotTable, sync_log: AppendLog,
+                 staging: SnapshotTable, quarantine: SnapshotTable | None, run_at: dt.datetime,
+                 append_cursor: bool, version: int | None) -> LoadResult:
     steps = []
     if quarantine is not None:
-        bad = pb.parsed.where(F.col("status") == STATUS_INVALID).select("voivodeship", "fetched_at", "status")
+        bad = parsed.where(F.col("status") == STATUS_INVALID).select("voivodeship", "fetched_at", "status")
         if not bad.isEmpty():
             quarantine.write(bad)
             steps.append("quarantine")
     current = target.read()
     mode = MODE_INCREMENTAL if sync_log.exists() and not sync_log.read().isEmpty() else MODE_FULL
-    if pb.elements.isEmpty():
+    elements = parsed.agg(F.coalesce(F.sum(F.size("_elements")), F.lit(0)).alias("n")).first()["n"]
+    if elements == 0:
         return LoadResult(current, 0, mode, False, steps + ["skip"])
-    staging.write(pb.batch)
+    staging.write(latest_point_rows(osm_rows(flatten_payloads(parsed)), region_boxes))
     batch = staging.read()
     n = batch.count()
     steps.append("stage")
     merged = replace_by_key(current.select(*schemas.OSM_OBJECTS.fieldNames()) if current is not None else None,
                             batch, "osm_id")
-    target.write(merged)
+    target.write(merged, version)
     steps.append("merge" if current is not None else "create")
-    if append_cursor:
-        cursor = next_cursor(pb.parsed).first()["next_cursor"]
-        if cursor is not None:
-            append_sync_row(sync_log, batch.sparkSession, cursor, run_at)
-            steps.append("cursor")
-    return LoadResult(target.read(), n, mode, True, steps)
+    cursor = next_cursor(parsed).first()["next_cursor"] if append_cursor else None
+    if cursor is not None:
+        append_sync_row(sync_log, batch.sparkSession, cursor, run_at, version)
+        steps.append("cursor")
+    return LoadResult(target.read(), n, mode, True, steps, elements, cursor)
 
 
-def append_sync_row(sync_log: AppendLog, spark, cursor: str, run_at: dt.datetime) -> None:
+def append_sync_row(sync_log: AppendLog, spark, cursor: str, run_at: dt.datetime, version: int | None = None) -> None:
     """Append one ``(osm_base_timestamp, run_at)`` row to the sync log."""
     row = spark.createDataFrame([(cursor, _utc_text(run_at))], "osm_base_timestamp string, run_at string")
-    sync_log.append(row.select("osm_base_timestamp", F.col("run_at").cast("timestamp").alias("run_at")))
+    sync_log.append(row.select("osm_base_timestamp", F.col("run_at").cast("timestamp").alias("run_at")), version)
 
 
 def _utc_text(t: dt.datetime) -> str:

@@ -88,3 +88,6 @@ def conform(df: DataFrame, schema: T.StructType, json_columns: tuple[str, ...] =
             src = F.to_json(src)
         cols.append(src.try_cast(f.dataType).alias(f.name) if have[f.name] != f.dataType else src)
     return df.select(*cols)
+
+# One row per map load of a daily series.
+LOAD_RUNS = "run_date date, newer_since string, staging_count bigint, raw_count bigint, next_cursor string"
