@@ -236,13 +236,20 @@ def log_chances(net: Network, events: np.ndarray, before: np.ndarray) -> np.ndar
     keys = np.ravel_multi_index(tuple(before), (EVENTS,) * len(before))
     distinct, places = np.unique(keys, return_inverse=True)
     chosen = np.stack(np.unravel_index(distinct, (EVENTS,) * len(before)))
+    predicted = np.empty((len(distinct), WIDTH), np.float32)
     totals = np.empty(len(distinct), np.float32)
-    predicted = np.einsum("nbw,nw->bw", net.before[chosen], net.positions)
-    for at in range(0, len(distinct), 2_048):
-        scores = predicted[at:at + 2_048] @ net.after.T + net.constants
+    for at in range(0, len(distinct), 1_024):
+        part = slice(at, at + 1_024)
+        predicted[part] = np.einsum("nbw,nw->bw", net.before[chosen[:, part]], net.positions)
+        scores = predicted[part] @ net.after.T
+        scores += net.constants
         top = scores.max(axis=1, keepdims=True)
-        totals[at:at + 2_048] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
-    own = np.einsum("bw,bw->b", predicted[places], net.after[events]) + net.constants[events]
+        scores -= top
+        totals[part] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+    own = np.empty(len(events), np.float32)
+    for at in range(0, len(events), 50_000):
+        part = slice(at, at + 50_000)
+        own[part] = np.einsum("bw,bw->b", predicted[places[part]], net.after[events[part]]) + net.constants[events[part]]
     return own - totals[places]
 
 
@@ -287,23 +294,24 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
         for bucket, cell in word_cells(distinct, buckets).items():
             counts.update(zip(cell, _unpack_counts(answers[bucket]).tolist(), strict=True))
         events = Events({word: 1 + place for place, word in enumerate(frequent)})
-        found = []
-        for at in range(0, len(texts), 1_000):
-            chosen = [tokens(text) for text in texts[at:at + 1_000]]
-            lengths = np.array([len(words) + 1 for words in chosen])
-            line, before = contexts([events.of(words) for words in chosen])
-            seen = np.concatenate([np.append(np.fromiter(map(counts.__getitem__, words), np.int64, len(words)), ends)
-                                   for words in chosen])
-            chances = log_chances(net, line, before).astype(np.float64)
-            rare = line > FREQUENT
-            chances[rare] += np.log((seen[rare] + 1) / group_sizes[line[rare] - 1 - FREQUENT])
-            starts = np.cumsum(lengths) - lengths
-            base = np.log10((seen + 1) / (train_tokens + train_words + 1))
-            found.append((lengths, np.add.reduceat(seen > 0, starts, dtype=np.int64), np.add.reduceat(base, starts),
-                          np.add.reduceat(chances, starts) / np.log(10)))
-        lengths, known, base, scores = (np.concatenate(column) for column in zip(*found, strict=True))
-        return pa.table({"doc_id": block.column("doc_id"), "n_tokens": lengths.astype(np.int64), "n_known": known,
-                         "base_score": base, "score": scores})
+        lines, seen = [], []
+        for text in texts:
+            words = tokens(text)
+            lines.append(events.of(words))
+            seen.append(np.append(np.fromiter(map(counts.__getitem__, words), np.int64, len(words)), ends))
+        lengths = np.array([len(one) for one in seen], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        line, before = contexts(lines)
+        seen = np.concatenate(seen)
+        # One call for the whole block: the more tokens, the more of them share a context.
+        chances = log_chances(net, line, before).astype(np.float64)
+        rare = line > FREQUENT
+        chances[rare] += np.log((seen[rare] + 1) / group_sizes[line[rare] - 1 - FREQUENT])
+        base = np.log10((seen + 1) / (train_tokens + train_words + 1))
+        return pa.table({"doc_id": block.column("doc_id"), "n_tokens": lengths,
+                         "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
+                         "base_score": np.add.reduceat(base, starts),
+                         "score": np.add.reduceat(chances, starts) / np.log(10)})
 
     scored = with_answers(texts, counted.where("block is not null").select("block", "bucket", "answer"), score,
                           f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, "
