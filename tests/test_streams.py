@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from wayside import jobs, schemas
 from wayside.sources.store import AppendLog, SnapshotTable
-from wayside.streaming import object_stream
+from wayside.streaming import object_stream, payload_stream
 
 UTC = dt.timezone.utc
 
@@ -92,3 +92,35 @@ def test_landed_changes_per_day(spark, sf001):
         keys = set(g["_uid"])
         want[day] = (len(g), len(keys), len(keys - known))
     assert got == want
+
+
+def test_split_landing_days_give_the_same_records(spark, sf0001, tmp_path):
+    changes = spark.read.parquet(os.path.join(sf0001, "object_changes.parquet"))
+    # Both files hold rows of every landing day.
+    changes.where("crc32(_uid) % 2 = 0").coalesce(1).write.parquet(f"{tmp_path}/landing/1")
+    changes.where("crc32(_uid) % 2 = 1 or month(_landed_at) = 7").coalesce(1).write.parquet(f"{tmp_path}/landing/2")
+    split = jobs.run_object_stream(spark, sf0001, f"{tmp_path}/landing/*", "*.parquet", f"{tmp_path}/store",
+                                   max_files_per_trigger=1)
+    assert len(split.batches) == 2
+    assert rows(split.table) == rows(jobs.upsert_object_stream(spark, sf0001))
+
+
+def test_split_fetch_days_give_the_same_points_and_log(spark, sf0001, tmp_path):
+    boxes = spark.read.parquet(os.path.join(sf0001, "region_boxes.parquet"))
+    payloads = spark.read.parquet(os.path.join(sf0001, "osm_payloads.parquet"))
+    regions = sorted(r[0] for r in payloads.select("voivodeship").distinct().collect())
+    for region in regions:
+        for folder in ("whole", "split"):
+            (payloads.where(payloads["voivodeship"] == region).coalesce(1)
+             .write.parquet(f"{tmp_path}/{folder}/{region}"))
+
+    def run(folder, files):
+        store = f"{tmp_path}/{folder}-store"
+        log = AppendLog(spark, f"{store}/log")
+        target = SnapshotTable(spark, f"{store}/points", seed=os.path.join(sf0001, "osm_objects.parquet"))
+        table = payload_stream.upsert_osm_payload_stream(
+            spark, f"{tmp_path}/{folder}/*", "*.parquet", boxes, target, log, SnapshotTable(spark, f"{store}/bad"),
+            AppendLog(spark, f"{store}/responses"), f"{store}/checkpoint", files)
+        return rows(table), rows(log.read())
+
+    assert run("split", 1) == run("whole", 10)

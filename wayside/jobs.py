@@ -552,7 +552,7 @@ def run_object_stream(spark: SparkSession, tables_dir: str, source: str, pattern
     """The change-feed stream from ``source`` into a copy of the stored records under ``folder``."""
     return object_stream.upsert_object_stream(
         spark, source, pattern, _objects_seeded(spark, tables_dir, folder), f"{folder}/checkpoint",
-        AppendLog(spark, f"{folder}/applied_days"), max_files_per_trigger=max_files_per_trigger,
+        AppendLog(spark, f"{folder}/landed_rows"), max_files_per_trigger=max_files_per_trigger,
         after_write=after_write)
 
 
@@ -587,6 +587,7 @@ def upsert_osm_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return payload_stream.upsert_osm_payload_stream(spark, source, pattern, t.region_boxes,
                                                     target, log,
                                                     SnapshotTable(spark, f"{folder}/quarantine"),
+                                                    AppendLog(spark, f"{folder}/responses"),
                                                     f"{folder}/checkpoint")
 
 

@@ -95,8 +95,12 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.current_path() is not None
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The newest state, or that of one ``version`` (0: the seed)."""
+        if version is None:
+            path = self.current_path()
+        else:
+            path = next((path for number, path in self.versions() if number == version), None if version else self.seed)
         if path is None:
             return None
         if self.schema is None:
