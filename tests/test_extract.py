@@ -1,11 +1,9 @@
-"""Extract helpers: the strict watermark test, pushed-down filters, stringified columns."""
+"""Extract helpers: the strict watermark test, pushed-down filters, conformed columns."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from wayside.plans import ingest
-from wayside.sources.jdbc import drop_if_present, extract_incremental, stringify
+from wayside.sources.jdbc import extract_incremental
 
 
 def test_strict_watermark(spark):
@@ -23,14 +21,6 @@ def test_watermark_filter_reaches_the_scan(spark, sf001, capsys):
     assert "PushedFilters: [IsNotNull(_updatedAt), GreaterThan(_updatedAt," in plan
 
 
-def test_stringify_and_drop(spark):
-    df = spark.createDataFrame([(1, [1, 2], {"a": 1}, "g")], "n bigint, l array<int>, m map<string,int>, g string")
-    out = stringify(drop_if_present(df, "g", "missing"), ("n", "l", "m", "absent"))
-    assert out.columns == ["n", "l", "m"]
-    assert tuple(out.first()) == ("1", "[1,2]", '{"a":1}')
-    assert out.where(F.col("n").isNull()).count() == 0
-
-
 def test_conform_turns_unreadable_values_into_null(spark):
     from pyspark.sql import types as T
 

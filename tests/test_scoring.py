@@ -9,18 +9,13 @@ PAIRS = ("record_uid_a string, record_uid_b string, custom_document_type_id_a bi
          "additional_info_b string")
 
 
-def lev(a, b):
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i]
-        for j, cb in enumerate(b, 1):
-            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
-        prev = cur
-    return prev[-1]
+def overlap(a, b):
+    a, b = (set(text.lower().split()) for text in (a, b))
+    return len(a & b) / len(a | b)
 
 
 def expected(distance, texts, same):
-    sims = [1 - lev(a.lower(), b.lower()) / max(len(a), len(b), 1) for a, b in texts if a is not None and b is not None]
+    sims = [overlap(a, b) for a, b in texts if a is not None and b is not None]
     text = sum(sims) / len(sims) if sims else 0.5
     return round(0.5 * max(0.0, 1 - distance / 50) + 0.3 * text + 0.2 * (1.0 if same else 0.0), 4)
 
@@ -28,7 +23,7 @@ def expected(distance, texts, same):
 def test_scores(spark):
     rows = [
         ("a", "b", 1, 0.0, "Wola", "Wola", "Road 1", "Road 1", None, None),
-        ("a", "c", 1, 25.0, "Wola", "Wolka", None, "Road 2", "x", "y"),
+        ("a", "c", 1, 25.0, "Wola Mała", "mała Wolka", None, "Road 2", "x", "y"),
         ("b", "c", 1, 49.9, None, None, None, None, None, None),
     ]
     pairs = spark.createDataFrame(rows, PAIRS)
@@ -36,6 +31,6 @@ def test_scores(spark):
     got = {(r["record_uid_a"], r["record_uid_b"]): r["score"]
            for r in reports.score_duplicate_pairs(pairs, creators).collect()}
     assert got[("a", "b")] == pytest.approx(1.0)
-    assert got[("a", "c")] == pytest.approx(expected(25.0, [("Wola", "Wolka"), (None, "Road 2"), ("x", "y")], False))
+    assert got[("a", "c")] == pytest.approx(expected(25.0, [("Wola Mała", "mała Wolka"), (None, "Road 2"), ("x", "y")], False))
     assert got[("b", "c")] == pytest.approx(expected(49.9, [], False))
     assert all(0.0 <= v <= 1.0 for v in got.values())

@@ -1,7 +1,7 @@
 """Column-level helpers: every function takes and returns Spark ``Column`` expressions."""
 
 from wayside.functions.bands import AGE_BANDS, DISTANCE_BANDS, Band, band_code, band_label, band_sort
-from wayside.functions.geo import EARTH_RADIUS_M, distance_m, ecef, valid_coords, within
+from wayside.functions.geo import EARTH_RADIUS_M, distance_m, ecef, valid_coords
 from wayside.functions.json import field_text, is_json_array, is_object, json_array, parse_json
 from wayside.functions.periods import (
     calendar_years,
@@ -32,7 +32,7 @@ from wayside.functions.text import (
 
 __all__ = [
     "AGE_BANDS", "DISTANCE_BANDS", "Band", "band_code", "band_label", "band_sort",
-    "EARTH_RADIUS_M", "distance_m", "ecef", "valid_coords", "within",
+    "EARTH_RADIUS_M", "distance_m", "ecef", "valid_coords",
     "field_text", "is_json_array", "is_object", "json_array", "parse_json",
     "calendar_years", "century_end", "century_start", "decade_label", "decade_start", "month_start", "utc_date",
     "blank_to_null", "decimal_text", "extract_year", "html_escape", "is_decimal_text",

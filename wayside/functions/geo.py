@@ -29,11 +29,6 @@ def distance_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Colu
     return F.when(a.isNotNull(), 2 * radius_m * F.asin(F.least(F.lit(1.0), F.sqrt(a))))
 
 
-def within(lat1, lon1, lat2, lon2, radius: float, radius_m: float = EARTH_RADIUS_M) -> Column:
-    """True if the unrounded distance is at most ``radius`` metres."""
-    return distance_m(lat1, lon1, lat2, lon2, radius_m) <= F.lit(radius)
-
-
 def ecef(lat: Column | str, lon: Column | str, radius_m: float = EARTH_RADIUS_M) -> tuple[Column, Column, Column]:
     """Earth-centred x, y, z in metres of a point on the sphere."""
     phi, lam = F.radians(_col(lat)), F.radians(_col(lon))

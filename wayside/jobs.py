@@ -402,16 +402,13 @@ def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """App records split into a clean table and a quarantine table listing each record's issues."""
+    """App records written once, clean ones and quarantined ones in folders of their own, with each record's issues."""
     t = Tables(spark, tables_dir)
     folder = work_folder(spark, "quarantine_bad_objects")
-    checked = SnapshotTable(spark, f"{folder}/checked")
-    checked.write(reports.with_reasons(t.objects))
-    rows = checked.read()
-    SnapshotTable(spark, f"{folder}/clean").write(rows.where(F.size("reasons") == 0).drop("reasons"))
-    quarantine = SnapshotTable(spark, f"{folder}/quarantine")
-    quarantine.write(rows.where(F.size("reasons") > 0))
-    return quarantine.read().select("_uid", "reasons")
+    rows = reports.with_reasons(t.objects).withColumn("quarantined", F.size("reasons") > 0)
+    checked = SnapshotTable(spark, f"{folder}/checked", schema=rows.schema, partition_by=("quarantined",))
+    checked.write(rows)
+    return checked.read().where("quarantined").select("_uid", "reasons")
 
 
 def user_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

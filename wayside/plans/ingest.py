@@ -116,13 +116,15 @@ def load_records(source: DataFrame, target: SnapshotTable, staging: SnapshotTabl
         return LoadResult(stored, 0, "incremental" if exists else "full", False, steps + ["skip"])
     staging.write(batch)
     staged = staging.read()
-    reduced = reduce_batch(staged, spec)
     if exists:
+        reduced = reduce_batch(staged, spec)
         merged = apply_versions(schemas.conform(current, spec.schema), reduced, spec.key, spec.version,
                                 spec.immutable)
         target.write(merged, version)
         return LoadResult(target.read(), n, "incremental", True, steps + ["stage", "merge"])
-    target.write(reduced, version)
+    # Only a change feed holds several versions of a key; a state table is copied as it is.
+    feed = spec.landed in staged.columns
+    target.write(reduce_batch(staged, spec) if feed else staged.select(*spec.schema.fieldNames()), version)
     return LoadResult(target.read(), n, "full", True, steps + ["stage", "create"])
 
 

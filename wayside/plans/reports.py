@@ -326,11 +326,13 @@ SCORED_TEXTS = ("place", "address", "additional_info")
 
 
 def _text_similarity(a: Column, b: Column) -> Column:
-    """1 - edit distance / longer length, for two non-NULL texts compared case-insensitively."""
-    la, lb = F.lower(a), F.lower(b)
-    longest = F.greatest(F.length(la), F.length(lb))
+    """Shared words over all words of two non-NULL texts, compared case-insensitively; 1 for two texts without words."""
+    def words(text: Column) -> Column:
+        return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
+
+    everything = F.size(F.array_union(words(a), words(b)))
     return F.when(a.isNotNull() & b.isNotNull(),
-                  F.when(longest == 0, F.lit(1.0)).otherwise(1 - F.levenshtein(la, lb) / longest))
+                  F.when(everything == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(words(a), words(b))) / everything))
 
 
 def score_duplicate_pairs(pairs: DataFrame, creators: DataFrame, radius_m: float = 50.0,

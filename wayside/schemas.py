@@ -48,23 +48,6 @@ OSM_OBJECTS = _struct(
     ("material", S), ("start_date", S), ("description", S), ("voivodeship", S), ("fetched_at", TS),
 )
 
-# Cursor history of the map loads.
-SYNC_LOG = _struct(("osm_base_timestamp", S), ("run_at", TS))
-
-# Fetch regions.
-REGION_BOXES = _struct(
-    ("ordinal", L), ("voivodeship", S), ("south", D), ("west", D), ("north", D), ("east", D),
-    ("enabled", T.BooleanType()),
-)
-
-# Body of a landed map-service response. Coordinates are read as text so that
-# numeric strings survive and are parsed afterwards.
-ELEMENT = _struct(("type", S), ("id", L), ("lat", S), ("lon", S), ("tags", T.MapType(S, S)))
-PAYLOAD_BODY = _struct(
-    ("osm3s", _struct(("timestamp_osm_base", S))),
-    ("elements", T.ArrayType(ELEMENT)),
-)
-
 # Tags of a map point that become columns.
 POINT_TAGS = ("historic", "name", "material", "start_date", "description")
 

@@ -9,7 +9,6 @@ so only new versions cross the network.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayside.operators.watermark import newer_than
 
@@ -56,20 +55,3 @@ def extract_incremental(source: DataFrame, watermark: str | None, column: str =
     database; on Parquet it prunes row groups by their statistics.
     """
     return newer_than(source, watermark, column, data_type)
-
-
-def drop_if_present(df: DataFrame, *columns: str) -> DataFrame:
-    """``df`` without ``columns``; absent ones are ignored."""
-    return df.drop(*[c for c in columns if c in df.columns])
-
-
-def stringify(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The listed columns as text (nested values as JSON); NULL stays NULL, absent columns are skipped."""
-    types = dict(df.dtypes)
-    out = df
-    for c in columns:
-        if c not in types or types[c] == "string":
-            continue
-        nested = types[c].startswith(("struct", "array", "map"))
-        out = out.withColumn(c, F.to_json(F.col(c)) if nested else F.col(c).cast("string"))
-    return out
