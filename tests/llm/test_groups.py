@@ -79,3 +79,17 @@ def test_vector_groups_match_all_pairs(spark):
         wanted = (int(close[i].sum()), groups[i]) if i < len(vectors) else (0, i)
         assert (row["n_links"], row["component_id"], row["kept"]) == (*wanted, wanted[1] == i)
     assert group_near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_in_one_narrow_cone_match_all_pairs(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.ones(16) + rng.normal(size=(60, 16)) * 0.35
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    cosines = units @ units.T
+    assert cosines.min() >= 0.7
+    close = (cosines >= 0.95) & ~np.eye(len(units), dtype=bool)
+    assert close.any() and not close.all(axis=1).any()
+    groups = groups_of(range(len(units)), lambda a, b: close[a, b])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in group_near_vectors(table, 0.95).collect()}
+    assert found == {i: (int(close[i].sum()), groups[i]) for i in range(len(units))}

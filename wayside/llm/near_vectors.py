@@ -3,7 +3,9 @@
 Some vectors serve as pivots. Every vector is described by its nearest
 pivots in order, and posted under each of them. Vectors that point the same
 way see the same pivots nearby: those that share at least ``SHARED`` are
-candidates, and their cosine decides. Equal vectors go on as one row.
+candidates, and their cosine decides. Where all vectors point in much the same
+direction, a single pivot may stay, and sharing that one is enough. Equal
+vectors go on as one row.
 
 A pivot's list is compared in blocks of matrix products; what leaves a task
 are link counts and a spanning forest of the links, never all pairs. Long
@@ -96,6 +98,7 @@ def link_lists(described: DataFrame, cosine: float) -> DataFrame:
         copies, own = rows.column("copies").to_numpy(), rows.column("own").to_numpy()
         lists = np.array(rows.column("pivots").to_pylist())
         names, places = np.unique(lists, return_inverse=True)
+        shared = min(SHARED, lists.shape[1])
         seen = np.zeros((len(lists), len(names)), np.float32)
         np.put_along_axis(seen, places.reshape(lists.shape), 1, axis=1)
         earlier = seen[:, names < pivot]
@@ -103,7 +106,7 @@ def link_lists(described: DataFrame, cosine: float) -> DataFrame:
         across = rows.column("first")[0] != rows.column("second")[0]
         for at in range(0, len(lists), 500):
             part = slice(at, at + 500)
-            linked[part] = ((seen[part] @ seen.T >= SHARED) & (earlier[part] @ earlier.T == 0)
+            linked[part] = ((seen[part] @ seen.T >= shared) & (earlier[part] @ earlier.T == 0)
                             & (units[part] @ units.T >= cosine))
             if across:
                 linked[part] &= own[part, None] != own
