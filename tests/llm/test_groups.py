@@ -93,3 +93,10 @@ def test_vectors_in_one_narrow_cone_match_all_pairs(spark):
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     found = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in group_near_vectors(table, 0.95).collect()}
     assert found == {i: (int(close[i].sum()), groups[i]) for i in range(len(units))}
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[1.0, 2.0], [2.0, 4.0], [1.0, 2.1], [-1.0, 2.0], [5.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in group_near_vectors(table).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}

@@ -5,7 +5,7 @@ pivots in order, and posted under each of them. Vectors that point the same
 way see the same pivots nearby: those that share at least ``SHARED`` are
 candidates, and their cosine decides. Where all vectors point in much the same
 direction, a single pivot may stay, and sharing that one is enough. Equal
-vectors go on as one row.
+vectors go on as one row. Vectors of each length have pivots of their own.
 
 A pivot's list is compared in blocks of matrix products; what leaves a task
 are link counts and a spanning forest of the links, never all pairs. Long
@@ -14,11 +14,11 @@ lists are dealt into chunks, and each pair of chunks is its own group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,24 +48,39 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(run, f"vec_id {kind}, dimension int, unit binary")
 
 
-def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``classes`` with ``pivots``: the numbers of each vector's nearest pivots, nearest first."""
-    nearest = min(NEAREST, len(pivots))
+def describe(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """``classes`` with ``pivots``: the numbers of each vector's nearest pivots of its length, nearest first."""
+    firsts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist(), strict=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
-                closeness = rows_of(part.column("unit")) @ pivots.T
-                found = np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest]
-                order = np.take_along_axis(-closeness, found, axis=1).argsort(axis=1)
-                lists = np.take_along_axis(found, order, axis=1).astype(np.int32)
-                yield part.append_column("pivots", pa.array(list(lists), pa.list_(pa.int32())))
+            for dimension in pc.unique(batch.column("dimension")).to_pylist():
+                alike = batch.filter(pc.equal(batch.column("dimension"), dimension))
+                own = pivots[dimension]
+                nearest = min(NEAREST, len(own))
+                for at in range(0, alike.num_rows, 2_000):
+                    part = alike.slice(at, 2_000)
+                    closeness = rows_of(part.column("unit")) @ own.T
+                    found = np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest]
+                    order = np.take_along_axis(-closeness, found, axis=1).argsort(axis=1)
+                    lists = (np.take_along_axis(found, order, axis=1) + firsts[dimension]).astype(np.int32)
+                    yield part.append_column("pivots", pa.array(list(lists), pa.list_(pa.int32())))
 
     fields = ", ".join(f"{name} {kind}" for name, kind in classes.dtypes)
     return classes.mapInArrow(run, f"{fields}, pivots array<int>")
 
 
+def draw_pivots(classes: DataFrame) -> dict[int, np.ndarray]:
+    """Pivots by length of vector: about four times the root of their number, drawn by hash."""
+    totals = classes.groupBy("dimension").count()
+    wanted = F.least(F.lit(MOST_PIVOTS), F.greatest(F.lit(16), 4 * F.sqrt("count")))
+    drawn = (classes.join(F.broadcast(totals), "dimension").withColumn("draw", F.pmod(F.xxhash64("unit"), F.lit(1 << 30)))
+             .where(F.col("draw") * F.col("count") < wanted * (1 << 30))
+             .select("dimension", "unit", "draw").toArrow().sort_by([("dimension", "ascending"), ("draw", "ascending")]))
+    return {dimension: apart(rows_of(drawn.filter(pc.equal(drawn.column("dimension"), dimension)).column("unit")))
+            for dimension in pc.unique(drawn.column("dimension")).to_pylist()}
+
+
 def apart(pivots: np.ndarray, cosine: float = 0.7) -> np.ndarray:
     """The pivots without those close to an earlier one, which a dense group of vectors would each rank differently."""
     close = np.tril(pivots @ pivots.T >= cosine, -1)
@@ -129,24 +144,21 @@ def group_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Returns ``vec_id, n_links`` (other vectors linked directly), ``component_id``
     (smallest ``vec_id`` of the group) and ``kept`` (whether it is that one).
     Links found are exact; a few near the limit may be missed, as candidates
-    come from shared pivots. Vectors that are NULL, zero, hold NULL or
-    non-finite numbers, or differ in length from most vectors are linked with
-    nothing. Pivots are at most ``MOST_PIVOTS`` vectors drawn by hash; every
-    vector is indexed. Other columns are ignored.
+    come from shared pivots. Vectors are compared with those of their own
+    length; NULL, zero ones and those that hold NULL or non-finite numbers are
+    linked with nothing. Pivots are about ``MOST_PIVOTS`` vectors of a length
+    at most; every vector is indexed. Other columns are ignored.
     """
     units = stored(unit_vectors(vectors), "unit-vectors")
-    usual = units.where("unit is not null").groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
-    usable = (F.col("dimension") == (usual["dimension"] if usual else 0)) & F.col("vec_id").isNotNull()
-    classes = stored(units.where(usable).groupBy("unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
-                     "vector-classes")
-    total = classes.count()
-    wanted = min(MOST_PIVOTS, max(16, int(4 * math.sqrt(total))))
-    drawn = classes.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(wanted).toArrow()
-    if not total:
+    usable = F.col("unit").isNotNull() & F.col("vec_id").isNotNull()
+    classes = stored(units.where(usable).groupBy("dimension", "unit")
+                     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
+    pivots = draw_pivots(classes)
+    if not pivots:
         return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
 
-    found = stored(link_lists(describe(classes, apart(rows_of(drawn.column("unit")))), cosine), "vector-links")
+    found = stored(link_lists(describe(classes, pivots), cosine), "vector-links")
     links = found.where("other is null").groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other is not null"), "node", "other")
     named = (classes.join(links, "node", "left")
