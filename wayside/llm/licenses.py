@@ -2,7 +2,7 @@
 
 Every licence below yields several signature rules: a grant ("licensed under
 the ..."), an identifier line, a web address and a plain mention. A rule only
-runs on texts that hold its licence's keyword as a word. Rules are ordered:
+runs on texts that hold one of its licence's keywords as a word. Rules are ordered:
 where one detection lies within the span of another that ranks higher, it is
 suppressed, so "GNU Lesser General Public License" does not also report the
 plain GPL. Base phrases are always counted, whatever the rules decide.
@@ -22,20 +22,21 @@ from wayside.llm.texts import map_texts, words
 #: Phrases counted in every text, with the labels they give.
 BASE_PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 
-#: Licences, the more specific before the more general: label | keyword | name as a pattern over
-#: lower-case words | identifier | address. A blank field has no rule of that form.
+#: Licences, the more specific before the more general: label | keywords | name as a pattern over
+#: lower-case words | identifier | address. A blank field has no rule of that form. Every text that the name
+#: matches holds one of the keywords.
 LICENSES = r"""
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e(?: (?:version|v) ?3)? | agpl 3 0 | gnu org licenses agpl
-agpl | agpl | agpl(?:v?3)? | agpl | gnu org licenses agpl 3 0
+agpl | agpl agplv3 agpl3 | agpl(?:v?3)? | agpl | gnu org licenses agpl 3 0
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?2 1 | lgpl 2 1 | gnu org licenses old licenses lgpl 2 1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?3 | lgpl 3 0 | gnu org licenses lgpl 3
 lgpl | lesser | (?:gnu )?lesser general public licen[sc]e | lgpl | gnu org licenses lgpl
 lgpl-2.0 | library | (?:gnu )?library general public licen[sc]e | lgpl 2 0 | gnu org licenses old licenses lgpl 2 0
-lgpl | lgpl | lgpl(?:v?[23](?: [01])?)? | lgpl | opensource org licenses lgpl
-gpl-2.0 | gnu | gnu (?:general public licen[sc]e|gpl) (?:version |v)?2 | gpl 2 0 | gnu org licenses old licenses gpl 2 0
-gpl-3.0 | gnu | gnu (?:general public licen[sc]e|gpl) (?:version |v)?3 | gpl 3 0 | gnu org licenses gpl 3
+lgpl | lgpl lgplv2 lgplv3 lgpl2 lgpl3 | lgpl(?:v?[23](?: [01])?)? | lgpl | opensource org licenses lgpl
+gpl-2.0 | gnu | gnu (?:general public licen[sc]e|gpl) ?(?:version |v)?2 | gpl 2 0 | gnu org licenses old licenses gpl 2 0
+gpl-3.0 | gnu | gnu (?:general public licen[sc]e|gpl) ?(?:version |v)?3 | gpl 3 0 | gnu org licenses gpl 3
 gpl | gnu | gnu (?:general public licen[sc]e|gpl) | gpl | gnu org licenses gpl
-gpl | gpl | gpl(?:v?[23])? | gpl | opensource org licenses gpl
+gpl | gpl gplv2 gplv3 gpl2 gpl3 | gpl(?:v?[23])? | gpl | opensource org licenses gpl
 gfdl | documentation | (?:gnu )?free documentation licen[sc]e | gfdl 1 3 | gnu org licenses fdl
 apache-2.0 | apache | apache(?: software)? licen[sc]e(?: version)? 2(?: 0)? | apache 2 0 | apache org licenses license 2 0
 apache-1.1 | apache | apache(?: software)? licen[sc]e(?: version)? 1 1 | apache 1 1 | apache org licenses license 1 1
@@ -113,20 +114,22 @@ class Rule(NamedTuple):
 
 
 def rules() -> dict[bytes, list[Rule]]:
-    """Signature rules by the keyword that a text must hold; a lower rank wins."""
+    """Signature rules by each keyword that lets them run; a lower rank wins."""
     found = defaultdict(list)
     table = [[field.strip() for field in re.split(r" \|(?= |$)", line)] for line in LICENSES.strip().splitlines()]
     rank = 0
     for form in FORM_SCORES:
-        for label, keyword, name, identifier, address in table:
-            gate, body = {
-                "grant": (keyword, GRANT + f"(?:{name})"),
+        for label, keywords, name, identifier, address in table:
+            gates, body = {
+                "grant": (keywords, GRANT + f"(?:{name})"),
                 "identifier": ("spdx", identifier and f"spdx license identifier {identifier}(?: (?:only|or later))?"),
                 "address": (address.partition(" ")[0], address),
-                "mention": (keyword, name),
+                "mention": (keywords, name),
             }[form]
             if body:
-                found[gate.encode()].append(Rule(rank, label, form, re.compile(f"(?<= ){body}(?= )".encode())))
+                rule = Rule(rank, label, form, re.compile(f"(?<= ){body}(?= )".encode()))
+                for gate in gates.encode().split():
+                    found[gate].append(rule)
                 rank += 1
     return dict(found)
 
@@ -153,8 +156,8 @@ def scan(text: bytes, gated: dict[bytes, list[Rule]]) -> tuple[int, int, int | N
             places.append(at)
             base.add(label)
             at = line.find(b" " + phrase + b" ", at + 1)
-    found = [(m.start(), m.end(), rule) for keyword in gated.keys() & set(tokens) for rule in gated[keyword]
-             for m in rule.pattern.finditer(line)]
+    let_in = {rule.rank: rule for keyword in gated.keys() & set(tokens) for rule in gated[keyword]}
+    found = [(m.start(), m.end(), rule) for rule in let_in.values() for m in rule.pattern.finditer(line)]
     kept = unsuppressed(found)
     labels = base | {rule.label for _, _, rule in kept}
     score = max([FORM_SCORES[rule.form] for _, _, rule in kept] + [0.5 if base else 0.0])
