@@ -1,6 +1,6 @@
 """From raw documents to training tokens.
 
-The stages drop toxic documents, near duplicates and benchmark text, mask
+The stages drop toxic documents and near duplicates, cut benchmark text, mask
 credentials and encode what is left. Each stage is stored and read again
 before the next one, so a restart or a lost executor never goes back further
 than one stage.
@@ -27,9 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return near_duplicates.drop_near_duplicates(docs)
 
 
-def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
-    return decontaminate.drop_benchmark_text(docs, Tables(spark, tables_dir).benchmark)
+def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without the passages that stand in the benchmark."""
+    return decontaminate.cut_benchmark_text(docs, Tables(spark, tables_dir).benchmark)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
-    ("benchmark text", drop_benchmark_text),
+    ("benchmark text", cut_benchmark_text),
     ("secrets", mask_secrets),
     ("tokens", encode_tokens),
 ]

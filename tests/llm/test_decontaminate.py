@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wayside.llm.decontaminate import build_automaton, cut_words, find_benchmark_text, find_windows
+from wayside.llm.decontaminate import build_automaton, cut_benchmark_text, cut_words, find_benchmark_text, find_windows
 from wayside.llm.texts import words
 
 
@@ -52,3 +52,17 @@ def test_cutting_spans_leaves_the_rest():
     text = "Keep this, cut THAT one now; keep.".encode()
     assert words(text)[3:6] == [b"that", b"one", b"now"]
     assert cut_words(text, [(3, 5)]) == b"Keep this, cut ; keep."
+
+
+def test_only_benchmark_passages_are_cut(spark):
+    passage = " ".join(f"item{i}" for i in range(60))
+    benchmark = spark.createDataFrame([(1, passage), (2, "short item")], "item_id int, text string")
+    few, many = "own " * 40, "own " * 1_940
+    texts = [f"{few}{passage}. End", f"{many}{passage}. End", passage, f"{many}short item", "a short item", "", None]
+    docs = spark.createDataFrame([(i, text, 0, "kept") for i, text in enumerate(texts)],
+                                 "doc_id int, text string, n_chars long, spans string")
+    cut = cut_benchmark_text(docs, benchmark)
+    assert cut.columns == docs.columns
+    wanted = {0: f"{few}. End", 1: f"{many}. End", 3: texts[3], 4: "a ", 5: "", 6: None}
+    assert {row["doc_id"]: tuple(row)[1:] for row in cut.collect()} == {
+        i: (text, None if text is None else len(text), "kept") for i, text in wanted.items()}

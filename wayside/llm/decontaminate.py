@@ -155,12 +155,36 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
 
 
-def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns as they were."""
+def cut_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = 20) -> DataFrame:
+    """``docs`` without the benchmark passages in ``text``, and with ``n_chars``, if there, counted anew.
+
+    Passages of at least ``window`` words are always cut. Shorter items, which
+    may stand in a text by chance, are cut where one word in ``one_in`` is
+    hit. A document that loses all its words goes; all others stay, with
+    their other columns as they were.
+    """
     names = {name: f"column {place}" for place, name in enumerate(docs.columns) if name != "text"}
-    marked = find_benchmark_text(docs.withColumnsRenamed(names), benchmark)
-    kept = marked.where(~F.col("contaminated")).drop("n_words", "spans", "items", "n_hit", "contaminated")
-    return kept.withColumnsRenamed({new: old for old, new in names.items()})
+    marked = find_benchmark_text(docs.withColumnsRenamed(names), benchmark, window, one_in)
+    long_spans = F.filter("spans", lambda s: s["last"] - s["first"] + 1 >= window)
+    left = (marked.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
+            .withColumn("spans", F.when(F.col("contaminated"), F.col("spans")).otherwise(long_spans))
+            .drop("n_words", "items", "n_hit", "contaminated"))
+    clean = _cut(left).drop("spans").withColumnsRenamed({new: old for old, new in names.items()})
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+
+
+def _cut(docs: DataFrame) -> DataFrame:
+    """``docs`` with the words of ``spans`` cut from ``text``."""
+    text_at, spans_at = docs.columns.index("text"), docs.columns.index("spans")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist(), strict=True)
+            texts = [cut_words(text, [(s["first"], s["last"]) for s in spans]) if spans else text for text, spans in rows]
+            yield batch.set_column(text_at, "text", pa.array(texts, pa.binary()))
+
+    as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
+    return as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))
 
 
 def _mark(docs: DataFrame, shared) -> DataFrame:
