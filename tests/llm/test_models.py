@@ -1,5 +1,6 @@
 """Tokens against the tokenizer, and learnt scores on held-out documents."""
 
+import hashlib
 import math
 import random
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import encode_tokens
 from wayside.llm import language_model as lm
 from wayside.llm.bpe import decode, encode, encode_words, load_tokenizer, split_words
 from wayside.llm.jobs import tokenizer_definition
@@ -43,6 +45,12 @@ def test_round_trip_of_odd_rows(odd_docs, definition):
     assert encode(odd_docs.limit(0), definition).count() == 0
 
 
+def test_pipeline_tokens_come_with_a_digest_of_their_text(spark, odd_docs):
+    texts = {row["doc_id"]: row["text"] or "" for row in odd_docs.collect()}
+    found = {row["doc_id"]: row["decoded_sha256"] for row in encode_tokens(spark, odd_docs, "").collect()}
+    assert found == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in texts.items()}
+
+
 def made_up_documents(spark, rows):
     """Documents and labels from ``(text, quality, toxic)``."""
     docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(rows)], "doc_id long, text string")
