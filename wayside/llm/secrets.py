@@ -5,7 +5,7 @@ cloud access key id and a long run of hex digits. Other parts are weak alone:
 a random-looking string may be anything, an account name is no secret, an
 address even less. They are reported only when complementary parts meet: a
 random string with an access identifier within the same scope (a paragraph,
-and no more than ``REACH`` characters away), and then also the nearest
+and no more than ``REACH`` characters from its start or end), and then also the nearest
 service address of that scope, which tells where the pair opens a door.
 """
 
@@ -28,8 +28,9 @@ KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 
 IDENTIFIER = re.compile(rb"""(?:client_?id|access_?key(?:_?id)?|account(?:_?(?:id|name))?|user(?:_?(?:id|name))?|login)"""
                         rb"""["']?\x20*[:=]\x20*["']?([a-z0-9@._-]{3,})""")
-WEAK_SECRET = re.compile(rb"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])(?=[0-9A-Z+/]*[a-z])"
-                         rb"[A-Za-z0-9+/]{20,128}={0,2}(?![A-Za-z0-9+/=])")
+#: A whole run of any length; it counts if it mixes digits, capitals and small letters.
+WEAK_SECRET = re.compile(rb"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}+={0,2}+(?![A-Za-z0-9+/=])")
+MIXED = [re.compile(letters) for letters in (rb"[0-9]", rb"[A-Z]", rb"[a-z]")]
 ENDPOINT = re.compile(rb"(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+")
 PARAGRAPH = re.compile(rb"\n\s*\n")
 #: Characters between parts that still belong together.
@@ -66,10 +67,12 @@ def linked_spans(text: bytes, lower: bytes, sure: list[Span]) -> list[Span]:
     around = lambda at: sure[max(0, (i := bisect_right(sure_starts, at)) - 3):i + 1]
     linked = set()
     for m in WEAK_SECRET.finditer(text):
-        key = nearest(keys, key_starts, m.start())
+        if not all(letters.search(text, m.start(), m.end()) for letters in MIXED):
+            continue
+        key = nearest(keys, key_starts, m.start()) or nearest(keys, key_starts, m.end())
         if key and not any(start < m.end() and m.start() < end for start, end, _ in (key, *around(m.start()))):
             linked |= {(m.start(), m.end(), "secret"), key}
-            if address := nearest(addresses, address_starts, m.start()):
+            if address := nearest(addresses, address_starts, m.start()) or nearest(addresses, address_starts, m.end()):
                 linked.add(address)
     return [span for span in linked if span[2] != "access"]
 
