@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayside.llm import bpe, decontaminate, language_model, licenses, near_duplicates, near_vectors, quality, secrets, sharding, toxicity
+from wayside.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    language_model,
+    languages,
+    licenses,
+    near_duplicates,
+    near_vectors,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+)
 from wayside.sources.tables import Tables
 
 
@@ -81,3 +94,13 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a language model learnt from six sevenths of them."""
     return language_model.score_texts(Tables(spark, tables_dir).documents)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return collocations.find_collocations(Tables(spark, tables_dir).documents)
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them."""
+    return languages.name_languages(Tables(spark, tables_dir).documents)
