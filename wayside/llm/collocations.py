@@ -11,7 +11,6 @@ the united automaton, which is an ordinary join.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,18 +45,22 @@ def sums(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(times, starts)
 
 
-def shard_states(words: list[bytes], size: int) -> pa.Table:
+def shard_states(numbers: dict[bytes, int], ids: np.ndarray, size: int) -> pa.Table:
     """The automaton of the phrases that begin in the first ``size`` words, as ``phrase, times, following, each``.
 
-    A state is a phrase of no, one or two words. ``following`` lists the words
-    that come after a phrase of two, parted by blanks, and ``each`` how often.
+    ``ids`` has the words by their ``numbers``, with 0 where a piece ends. A
+    state is a phrase of no, one or two words. ``following`` lists the words
+    that come after a phrase of two, parted by blanks, and ``each`` how often;
+    it is NULL if all of them come once.
     """
-    vocabulary = [STOP, *sorted({*words} - {STOP})]
-    numbers = {word: number for number, word in enumerate(vocabulary)}
-    ids = np.array([*map(numbers.get, words), 0, 0], np.int64)
+    used = np.bincount(ids, minlength=len(numbers) + 1) > 0
+    vocabulary = sorted(word for word, number in numbers.items() if used[number])
+    place = np.zeros(len(numbers) + 1, np.int64)
+    place[[numbers[word] for word in vocabulary]] = np.arange(1, len(vocabulary) + 1)
+    ids = np.append(place[ids], [0, 0])
     first, second, third = ids[:size], ids[1:size + 1], ids[2:size + 2]
     keys, times = np.unique(((first << BITS | second) << BITS | np.where(second > 0, third, 0))[first > 0], return_counts=True)
-    texts = pa.array([b"", *vocabulary[1:]], pa.string())
+    texts = pa.array([b"", *vocabulary], pa.string())
     if not len(keys):
         return pa.table({"phrase": texts[:0], "times": pa.array([], pa.int64()), "following": texts[:0], "each": texts[:0]})
     pairs, pair_times = sums(keys >> BITS, times)
@@ -69,34 +72,39 @@ def shard_states(words: list[bytes], size: int) -> pa.Table:
     ends = np.append(0, np.searchsorted(keys[arcs] >> BITS, pairs, "right")).astype(np.int32)
     following = pa.ListArray.from_arrays(ends, texts.take(pa.array(keys[arcs] & low)))
     each = pa.ListArray.from_arrays(ends, pa.array(times[arcs]).cast(pa.string()))
+    once = np.diff(np.append(0, np.cumsum(times[arcs]))[ends]) == np.diff(ends)
     phrases = pc.binary_join_element_wise(texts.take(pa.array(pairs >> BITS)), texts.take(pa.array(pairs & low)), " ")
     none = pa.nulls(len(singles) + 1, pa.string())
     return pa.table({
         "phrase": pa.chunked_array([texts[:1], texts.take(pa.array(singles)), phrases]),
         "times": pa.array(np.concatenate([[times.sum()], single_times, pair_times])),
         "following": pa.chunked_array([none, pc.binary_join(following, " ")]),
-        "each": pa.chunked_array([none, pc.binary_join(each, " ")])})
+        "each": pa.chunked_array([none, pc.if_else(pa.array(once), None, pc.binary_join(each, " "))])})
 
 
 def phrase_states(docs: DataFrame) -> DataFrame:
     """``lang, phrase, times, following, each``: the states of every shard's automaton."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(list)
+        held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+        size = 0
 
         def shards() -> Iterator[pa.RecordBatch]:
-            for lang, words in held.items():
-                for at in range(0, len(words), SHARD_WORDS):
-                    part = words[at:at + SHARD_WORDS + 2]
-                    states = shard_states(part, min(SHARD_WORDS, len(words) - at))
+            while held:
+                lang, (numbers, parts) = held.popitem()
+                ids = np.concatenate(parts)
+                for at in range(0, len(ids), SHARD_WORDS):
+                    states = shard_states(numbers, ids[at:at + SHARD_WORDS + 2], min(SHARD_WORDS, len(ids) - at))
                     yield from states.add_column(0, "lang", pa.array([lang] * len(states), pa.string())).to_batches(100_000)
-            held.clear()
 
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held[lang] += words_of(text)
-                held[lang].append(STOP)
-                if sum(map(len, held.values())) >= SHARD_WORDS:
+            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                numbers, parts = held.setdefault(lang.as_py(), ({}, []))
+                words = words_of(text.as_py())
+                parts.append(np.array([0 if word == STOP else numbers.setdefault(word, len(numbers) + 1) for word in words] + [0], np.int32))
+                size += len(words)
+                if size >= SHARD_WORDS:
                     yield from shards()
+                    size = 0
         yield from shards()
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
@@ -113,7 +121,8 @@ def count_phrases(docs: DataFrame, least_times: int = LEAST_TIMES) -> DataFrame:
     # Arcs of a rare state are never unpacked: none of them can be frequent.
     frequent = states.withColumn("united", united).where(F.col("united") >= least_times).select(
         "lang", "phrase", F.expr("if(following > '', concat(array(''), split(following, ' ')), array(''))").alias("word"),
-        F.expr("if(following > '', concat(array(times), cast(split(each, ' ') as array<bigint>)), array(times))").alias("times"))
+        F.expr("""if(following > '', concat(array(times), coalesce(cast(split(each, ' ') as array<bigint>),
+                  array_repeat(1L, size(split(following, ' '))))), array(times))""").alias("times"))
     arcs = frequent.select("lang", "phrase", F.inline(F.arrays_zip("word", "times")))
     return (arcs.groupBy("phrase", "lang", "word").agg(F.sum("times").alias("times"))
             .where(F.col("times") >= least_times)
