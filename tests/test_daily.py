@@ -1,12 +1,14 @@
 """Loads that continue from the tables of the run before, and what loads write."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from wayside import jobs
+from wayside import jobs, schemas
 from wayside.functions.periods import utc_date
-from wayside.plans.ingest import OBJECTS_SPEC, load_records
+from wayside.plans.daily import EPOCH, load_osm_days
+from wayside.plans.ingest import OBJECTS_SPEC, load_osm_payloads, load_records
 from wayside.sources.store import AppendLog, SnapshotTable
 
 
@@ -54,3 +56,17 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
         table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
         table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     assert sorted_rows(jobs.upsert_object_stream(spark, str(tmp_path))) == sorted_rows(jobs.upsert_object_stream(spark, sf0001))
+
+
+def test_a_map_day_stopped_before_its_summary_counts_once(spark, tmp_path):
+    body = '{"osm3s":{"timestamp_osm_base":"2026-06-02T01:00:00Z"},"elements":[{"type":"node","id":1,"lat":50.0,"lon":20.0}]}'
+    payloads = spark.sql(f"select 'north' as voivodeship, timestamp'2026-06-02 02:00:00' as fetched_at, '{body}' as body")
+    boxes = spark.sql("select 1L as ordinal, 'north' as voivodeship, 49.0D as south, 19.0D as west, 51.0D as north, 21.0D as east, true as enabled")
+    target = SnapshotTable(spark, f"{tmp_path}/points", schema=schemas.OSM_OBJECTS, partition_by=("voivodeship",))
+    log, runs = AppendLog(spark, f"{tmp_path}/sync_log"), AppendLog(spark, f"{tmp_path}/runs")
+    staging, quarantine = SnapshotTable(spark, f"{tmp_path}/staging"), SnapshotTable(spark, f"{tmp_path}/quarantine")
+    day = dt.date(2026, 6, 2)
+    load_osm_payloads(payloads, boxes, target, log, staging, quarantine, dt.datetime(2026, 6, 2, 2), version=(day - EPOCH).days)
+    summary = load_osm_days(payloads, boxes, target, log, staging, quarantine, runs).collect()
+    assert [tuple(row) for row in summary] == [(day, None, 1, 1, "2026-06-02T01:00:00Z")]
+    assert log.read().count() == 1

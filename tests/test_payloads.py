@@ -46,3 +46,14 @@ def test_cursor_can_take_the_smallest(spark):
     parsed = parse_payloads(df)
     assert next_cursor(parsed).first()[0] == "2026-06-03T00:00:00Z"
     assert next_cursor(parsed, pick="min").first()[0] == "2026-06-01T00:00:00Z"
+
+
+def test_text_that_is_not_one_json_document_is_refused(spark):
+    # Made-up bodies, deliberately broken.
+    empty = '{"elements":[]}'
+    bodies = {f"{empty} x": "invalid_json", empty * 2: "invalid_json", f"{empty},{empty}": "invalid_json", f"{empty}]": "invalid_json",
+              "{'elements':[]}": "invalid_json", '{"elements":[NaN]}': "invalid_json", '{"elements":[{"a":NaN}]}': "invalid_json",
+              "": "invalid_json", f" {empty}\n": "ok", "[1]": "no_elements", "null": "no_elements", '{"elements":3}': "no_elements",
+              '{"elements":[1],"osm3s":4}': "ok"}
+    df = payloads(spark, list(bodies))
+    assert [r["status"] for r in validate_payloads(df).orderBy("fetched_at").collect()] == list(bodies.values())

@@ -50,7 +50,7 @@ def load_osm_days(payloads: DataFrame, region_boxes: DataFrame, target: Snapshot
         if runs.has_version(number):
             continue
         rows = payloads.where(on_day("fetched_at", day))
-        newer_since = last_cursor_value(sync_log.read())
+        newer_since = last_cursor_value(sync_log.read(before=number))
         latest = rows.agg(F.unix_micros(F.max("fetched_at")).alias("t")).first()["t"]
         run_at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
         result = ingest.load_osm_payloads(rows, region_boxes, target, sync_log, staging, quarantine, run_at, version=number)

@@ -208,7 +208,9 @@ def _load_parsed(parsed: DataFrame, region_boxes: DataFrame, target: SnapshotTab
 
 
 def append_sync_row(sync_log: AppendLog, spark, cursor: str, run_at: dt.datetime, version: int | None = None) -> None:
-    """Append one ``(osm_base_timestamp, run_at)`` row to the sync log."""
+    """Append one ``(osm_base_timestamp, run_at)`` row to the sync log, unless part ``version`` is there already."""
+    if version is not None and sync_log.has_version(version):
+        return
     row = spark.createDataFrame([(cursor, _utc_text(run_at))], "osm_base_timestamp string, run_at string")
     sync_log.append(row.select("osm_base_timestamp", F.col("run_at").cast("timestamp").alias("run_at")), version)
 

@@ -20,7 +20,8 @@ from wayside.schemas import POINT_TAGS
 STATUS_OK = "ok"
 STATUS_INVALID = "invalid_json"
 STATUS_NO_ELEMENTS = "no_elements"
-BODY = "osm3s struct<timestamp_osm_base:string>, elements array<string>, _unread string"
+BODY = "array<struct<osm3s:struct<timestamp_osm_base:string>, elements:array<string>, _end:boolean>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -31,25 +32,28 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``status``, ``base_timestamp`` and ``_elements`` (an array of JSON texts).
 
-    ``status`` is ``'invalid_json'`` when the body does not parse,
+    ``status`` is ``'invalid_json'`` when the body is not one JSON document and nothing else,
     ``'no_elements'`` when it parses without an elements list, else ``'ok'``.
     ``base_timestamp`` is the text of ``osm3s.timestamp_osm_base`` (``''``
     kept; NULL when absent or invalid).
     """
-    document = F.from_json("body", BODY, {"columnNameOfCorruptRecord": "_unread"})
+    # Readers stop at the end of a document. A list of the body and an end mark reads as two
+    # entries only if the body is one whole document with nothing after it.
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(',{"_end":true}]'))
     others = [c for c in payloads.columns if c != "body"]
-    parsed = payloads.select(*others, document.alias("_doc"))
-    unread = F.col("_doc._unread")
-    # Valid JSON of another shape (a bare list, elements that are no list) is unread too.
-    other_shape = F.try_parse_json(unread)
+    parsed = payloads.select(*others, F.from_json(listed, BODY, STRICT).alias("_docs"), listed.alias("_listed"))
+    whole = (F.size("_docs") == 2) & F.col("_docs")[1]["_end"]
+    document = F.when(whole, F.col("_docs")[0])
+    # Valid JSON of another shape (a bare list, elements that are no list) is told from broken text here.
+    any_shape = F.try_variant_get(F.try_parse_json("_listed"), "$", "array<variant>")
+    has_list = document["elements"].isNotNull()
     return parsed.select(
         *others,
-        F.when(F.col("_doc").isNull() | (unread.isNotNull() & other_shape.isNull()), F.lit(STATUS_INVALID))
-         .when(unread.isNotNull() | F.col("_doc.elements").isNull(), F.lit(STATUS_NO_ELEMENTS))
-         .otherwise(F.lit(STATUS_OK)).alias("status"),
-        F.when(unread.isNull(), F.col("_doc.osm3s.timestamp_osm_base"))
-         .otherwise(F.try_variant_get(other_shape, "$.osm3s.timestamp_osm_base", "string")).alias("base_timestamp"),
-        F.when(unread.isNull(), F.col("_doc.elements")).alias("_elements"),
+        F.when(has_list, F.lit(STATUS_OK)).when(F.size(any_shape) == 2, F.lit(STATUS_NO_ELEMENTS))
+         .otherwise(F.lit(STATUS_INVALID)).alias("status"),
+        F.when(has_list, document["osm3s"]["timestamp_osm_base"]).when(
+            F.size(any_shape) == 2, F.try_variant_get(any_shape[0], "$.osm3s.timestamp_osm_base", "string")).alias("base_timestamp"),
+        document["elements"].alias("_elements"),
     )
 
 

@@ -136,8 +136,8 @@ class AppendLog:
         self.seed = seed
         self.schema = schema
 
-    def parts(self) -> list[str]:
-        paths = [p for _, p in committed_snapshots(self.spark, self.root)]
+    def parts(self, before: int | None = None) -> list[str]:
+        paths = [p for number, p in committed_snapshots(self.spark, self.root) if before is None or number < before]
         if self.seed and path_exists(self.spark, self.seed):
             paths.insert(0, self.seed)
         return paths
@@ -145,8 +145,9 @@ class AppendLog:
     def exists(self) -> bool:
         return bool(self.parts())
 
-    def read(self) -> DataFrame | None:
-        parts = self.parts()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """All rows, or those of the parts numbered below ``before``."""
+        parts = self.parts(before)
         if not parts:
             return None
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
