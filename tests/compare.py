@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ("objects", "object_changes", "census", "osm_nodes", "osm_payloads", "osm_objects", "sync_log",
-          "region_boxes")
+          "region_boxes", "key_exports", "imported_records")
 
 
 def duck(folder, sql):

@@ -22,6 +22,7 @@ from wayside.functions.text import (
     is_integer_text,
     join_non_blank,
     lat_lon_text,
+    normal_name,
     plain_number,
     safe_double,
     safe_int,
@@ -36,6 +37,6 @@ __all__ = [
     "field_text", "is_json_array", "is_object", "json_array", "parse_json",
     "calendar_years", "century_end", "century_start", "decade_label", "decade_start", "month_start", "utc_date",
     "blank_to_null", "decimal_text", "extract_year", "html_escape", "is_decimal_text",
-    "is_integer_text", "join_non_blank", "lat_lon_text", "plain_number", "safe_double",
+    "is_integer_text", "join_non_blank", "lat_lon_text", "normal_name", "plain_number", "safe_double",
     "safe_int", "strip", "tooltip", "type_label",
 ]

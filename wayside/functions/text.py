@@ -36,6 +36,11 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(s != "", s)
 
 
+def normal_name(c: Column | str) -> Column:
+    """A name for comparison: lower case, trimmed, every run of white space as one space."""
+    return F.regexp_replace(F.lower(strip(c)), f"[{WHITE_SPACE_CHARS}]+", " ")
+
+
 def safe_int(c: Column | str) -> Column:
     """Integer from text that is, once trimmed, an optional sign and digits.
 

@@ -19,7 +19,20 @@ from wayside import schemas
 from wayside.operators import regions
 from wayside.operators.upsert import apply_versions
 from wayside.operators.watermark import last_cursor, last_cursor_value
-from wayside.plans import daily, history, ingest, links, marts, models, osm_audit, reports
+from wayside.plans import (
+    daily,
+    deletes,
+    history,
+    ingest,
+    links,
+    marts,
+    models,
+    osm_audit,
+    people,
+    record_types,
+    reports,
+    timeline_changes,
+)
 from wayside.session import work_folder
 from wayside.sources.payloads import (
     distinct_payloads,
@@ -192,6 +205,21 @@ def late_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_change_audit(t.objects, t.object_changes)
 
 
+def prune_app_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stored app and census records that no longer exist at the source, removed from their tables.
+
+    With a ``store`` folder, the tables that an earlier run left there are pruned.
+    """
+    t = Tables(spark, tables_dir)
+    folder = store or work_folder(spark, "prune_app_records")
+    logs = []
+    for name in ("objects", "census"):
+        removed = SnapshotTable(spark, f"{folder}/removed_{name}")
+        deletes.prune_deleted(SnapshotTable(spark, f"{folder}/{name}", seed=t.path(name)), t.key_exports, name, removed)
+        logs.append(removed.read())
+    return logs[0].unionByName(logs[1])
+
+
 # ---------------------------------------------------------------------------
 # Map-service loads
 # ---------------------------------------------------------------------------
@@ -594,3 +622,27 @@ def score_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = models.duplicate_candidates(models.shrines(t.objects))
     creators = t.objects.select(F.col("_uid").alias("record_uid"), "CreateUserID")
     return reports.score_duplicate_pairs(pairs, creators)
+
+
+def link_census_to_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census household members who are also mentioned in app records."""
+    t = Tables(spark, tables_dir)
+    return people.link_census_to_persons(t.census, models.persons(t.objects))
+
+
+def distinct_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person mention with the person it is about."""
+    return people.distinct_people(models.persons(Tables(spark, tables_dir).objects, position="person_no"))
+
+
+def predict_record_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest type of every imported record."""
+    return record_types.predict_record_types(Tables(spark, tables_dir).imported_records)
+
+
+def death_timeline_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landing day of the change feed changed in the death timeline."""
+    t = Tables(spark, tables_dir)
+    folder = work_folder(spark, "death_timeline_changes")
+    return timeline_changes.timeline_changes(t.objects, t.object_changes, SnapshotTable(spark, f"{folder}/moved"),
+                                             SnapshotTable(spark, f"{folder}/counts"))

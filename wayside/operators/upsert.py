@@ -43,17 +43,39 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return best.select(*[F.col(f"_best.`{c}`").alias(c) for c in cols])
 
 
-def _fold(rows: DataFrame, key: str, version: str, immutable: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def _mark_taken(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """``rows`` with ``_taken``: whether the merge rule takes the version when its ``_step`` comes."""
     ordered = Window.partitionBy(key).orderBy("_step")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     u = F.col(version)
-    marked = (rows
-              .withColumn("_rn", F.row_number().over(ordered))
-              .withColumn("_anchor_u", F.first(u).over(whole))
-              .withColumn("_prev_u", F.last(u, ignorenulls=True).over(before))
-              .withColumn("_taken", (F.col("_rn") == 1)
-                          | (F.col("_anchor_u").isNotNull() & u.isNotNull() & (u != F.col("_prev_u"))))
+    return (rows
+            .withColumn("_rn", F.row_number().over(ordered))
+            .withColumn("_anchor_u", F.first(u).over(whole))
+            .withColumn("_prev_u", F.last(u, ignorenulls=True).over(before))
+            .withColumn("_taken", (F.col("_rn") == 1)
+                        | (F.col("_anchor_u").isNotNull() & u.isNotNull() & (u != F.col("_prev_u")))))
+
+
+def taken_versions(target: DataFrame, versions: DataFrame, columns: Sequence[str], key: str = "_uid",
+                   version: str = "_updatedAt", step: str = "_batch_step") -> DataFrame:
+    """What the keys of ``versions`` hold over time under the record rule, as ``columns, _from, _until``.
+
+    A row holds after step ``_from`` (NULL: stored before the first) and up to
+    the step before ``_until`` (NULL: still held after the last).
+    """
+    wanted = list(dict.fromkeys([key, version, *columns]))
+    stored = target.join(versions.select(key).distinct(), key, "left_semi").select(*wanted, F.lit(None).cast("long").alias("_step"))
+    landed = versions.select(*wanted, F.col(step).cast("long").alias("_step"))
+    taken = _mark_taken(stored.unionByName(landed), key, version).where("_taken")
+    return taken.select(*columns, F.col("_step").alias("_from"),
+                        F.lead("_step").over(Window.partitionBy(key).orderBy("_step")).alias("_until"))
+
+
+def _fold(rows: DataFrame, key: str, version: str, immutable: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(key).orderBy("_step")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = (_mark_taken(rows, key, version)
               .withColumn("_last", F.max(F.when(F.col("_taken"), F.col("_step"))).over(whole))
               .select("*", *[F.first(c).over(whole).alias(f"_keep_{c}") for c in immutable]))
     return (marked.where(F.col("_step") == F.col("_last"))

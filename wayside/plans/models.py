@@ -92,13 +92,15 @@ def shrines(objects: DataFrame, types: tuple[int, int] = SHRINE_TYPES, keep: tup
             .where(F.col("custom_document_type_id").between(*types)))
 
 
-def person_mentions(objects: DataFrame, keep: tuple[str, ...] = (), objects_only: bool = True) -> DataFrame:
+def person_mentions(objects: DataFrame, keep: tuple[str, ...] = (), objects_only: bool = True,
+                    position: str | None = None) -> DataFrame:
     """Raw person mentions: one row per JSON object in a record's person list.
 
     Records whose list is NULL or ``'[]'`` are skipped before parsing; text
     that is not a JSON array gives nothing and elements that are not objects
     are dropped. Columns: ``_uid``, ``Address``, ``GeoLat``, ``GeoLon``, each
-    person key as text (``FirstName`` ...), plus ``keep``. With
+    person key as text (``FirstName`` ...), plus ``keep`` and, under the name
+    ``position``, the person's place in the list, from 1. With
     ``objects_only=False`` the object test is left to the caller: a key read
     from a non-object element is always NULL, so a filter on a required key
     drops such elements anyway.
@@ -107,26 +109,29 @@ def person_mentions(objects: DataFrame, keep: tuple[str, ...] = (), objects_only
     recs = listed.select("_uid", "Address", "GeoLat", "GeoLon", *keep, json_array("Persons").alias("_people"))
     # explode_outer, then dropping the NULL element of empty or missing lists,
     # keeps the optimizer from re-parsing the list in an inferred size filter.
-    people = (recs.select("_uid", "Address", "GeoLat", "GeoLon", *keep, F.explode_outer("_people").alias("_p"))
-              .where(F.col("_p").isNotNull()))
+    listed = F.posexplode_outer("_people").alias("_at", "_p") if position else F.explode_outer("_people").alias("_p")
+    people = recs.select("_uid", "Address", "GeoLat", "GeoLon", *keep, listed).where(F.col("_p").isNotNull())
     if objects_only:
         people = people.where(is_object("_p"))
     return (people
             .select("_uid", "Address", "GeoLat", "GeoLon", *keep,
+                    *([(F.col("_at") + 1).cast("long").alias(position)] if position else []),
                     *[field_text("_p", k).alias(k) for k in PERSON_KEYS]))
 
 
-def persons(objects: DataFrame, max_age: int = MAX_AGE, keep: tuple[str, ...] = ()) -> DataFrame:
+def persons(objects: DataFrame, max_age: int = MAX_AGE, keep: tuple[str, ...] = (), position: str | None = None) -> DataFrame:
     """One row per person mentioned in an app record, cleaned.
 
     A mention needs a last name that is neither NULL nor ``''`` before
     trimming, so a name of spaces passes and comes out as ``''``. Years are
     the first four digits of their text; a stated age must be digits and
     always wins over the age computed from the years, which must lie in
-    0..``max_age``. Repeated mentions stay.
+    0..``max_age``. Repeated mentions stay. ``keep`` names source columns to
+    carry along, ``position`` a column for the person's place in the list.
     """
-    m = (person_mentions(objects, keep=keep, objects_only=False)
+    m = (person_mentions(objects, keep=keep, objects_only=False, position=position)
          .where(F.col("LastName").isNotNull() & (F.col("LastName") != "")))
+    keep = (*keep, position) if position else keep
     birth, death = extract_year("BirthYear"), extract_year("DeathYear")
     staged = m.select(
         F.col("_uid").alias("record_uid"),
@@ -151,26 +156,30 @@ def persons(objects: DataFrame, max_age: int = MAX_AGE, keep: tuple[str, ...] =
                     "birth_year", "death_year", "age", "add_info", "age_calculated", "age_effective", *keep))
 
 
-def death_periods(persons_df: DataFrame, years: tuple[int, int] = DEATH_YEARS) -> DataFrame:
-    """Mentions with a death year in ``years``, with decade and century of death."""
+def death_periods(persons_df: DataFrame, years: tuple[int, int] = DEATH_YEARS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Mentions with a death year in ``years``, with decade and century of death, and the columns ``keep``."""
     return (persons_df
             .where(F.col("death_year").between(*years))
             .select("record_uid", "address", "geo_lat", "geo_lon", "first_name", "last_name", "maiden_name",
                     "birth_year", "death_year", "age", "age_calculated", "age_effective", "add_info",
                     decade_start("death_year").alias("death_decade_year"),
-                    century_end("death_year").alias("death_century_end_year")))
+                    century_end("death_year").alias("death_century_end_year"), *keep))
 
 
-def death_counts(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
-    """Mentions per death decade and age band, ages 0..``max_age``, in no particular order."""
+def death_counts(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS, by: tuple[str, ...] = (),
+                 count: Column | None = None) -> DataFrame:
+    """Mentions per death decade and age band, ages 0..``max_age``, in no particular order.
+
+    ``by`` names further columns to group by; ``count`` replaces the number of mentions.
+    """
     age = F.col("age_effective")
     return (periods
             .where(age.between(0, max_age))
-            .groupBy(F.col("death_decade_year").alias("decade_year"),
+            .groupBy(*by, F.col("death_decade_year").alias("decade_year"),
                      band_code(age, bands).alias("age_bucket_code"),
                      band_label(age, bands).alias("age_bucket_label"),
                      band_sort(age, bands).alias("age_bucket_sort"))
-            .agg(F.count(F.lit(1)).alias("persons_count")))
+            .agg((F.count(F.lit(1)) if count is None else count).alias("persons_count")))
 
 
 def death_timeline(periods: DataFrame, max_age: int = MAX_AGE, bands=AGE_BANDS) -> DataFrame:
