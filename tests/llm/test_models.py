@@ -9,7 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import encode_tokens
 from wayside.llm import language_model as lm
 from wayside.llm.bpe import decode, encode, encode_words, load_tokenizer, split_words
@@ -51,6 +53,21 @@ def test_pipeline_tokens_come_with_a_digest_of_their_text(spark, odd_docs):
     assert found == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in texts.items()}
 
 
+def test_pipeline_runs_on_odd_documents(spark, odd_docs, tmp_path):
+    docs = odd_docs.withColumn("lang", F.lit("en")).withColumn("n_chars", F.length("text").cast("long"))
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    for name, documents in (("odd", docs), ("empty", docs.limit(0))):
+        documents.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        spark.createDataFrame([("b", "no document holds this item")], "item_id string, text string").write.parquet(
+            f"{tmp_path}/{name}/benchmark.parquet")
+    encoded = corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()
+    texts = {row["doc_id"]: row["text"] or "" for row in docs.collect()}
+    assert {row["decoded_sha256"] for row in encoded} == {hashlib.sha256(text.encode()).hexdigest() for text in texts.values()}
+    assert len({row["doc_id"] for row in encoded}) == len(encoded) < len(texts)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
 def made_up_documents(spark, rows):
     """Documents and labels from ``(text, quality, toxic)``."""
     docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(rows)], "doc_id long, text string")

@@ -9,9 +9,11 @@ ids equal those of the whole text. Decoding joins ids with the table of pieces.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +50,9 @@ def word_text(word: bytes) -> str:
     return plain.decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition, without truncation and padding."""
+    """The tokenizer of a JSON definition, without truncation and padding; a worker builds it once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -66,7 +69,7 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return ids
 
 
-def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, definition: str, decoded: bool = False, digest: bool = False) -> DataFrame:
     """``doc_id`` and the ids of each whole text of ``docs(doc_id, text)``.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer. ``ids`` is
@@ -75,9 +78,10 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame
     texts have no ids, repeated rows give repeated results, and an empty
     table an empty one; other columns are ignored. With ``decoded``, the ids
     are also joined with their pieces on the spot, and ``text`` is what they
-    decode to.
+    decode to. With ``digest``, ``decoded_sha256`` has the SHA-256 of that text,
+    which then need not leave the worker.
     """
-    by_id = docs.sparkSession.sparkContext.broadcast(piece_list(definition)) if decoded else None
+    by_id = docs.sparkSession.sparkContext.broadcast(piece_list(definition)) if decoded or digest else None
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     buckets = bucket_count(docs)
 
@@ -102,14 +106,16 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False) -> DataFrame
             ids.update(zip(cell, _unpack_ids(answers[bucket]), strict=True))
         joined = [b"".join(map(ids.__getitem__, split_words(text))) for text in texts]
         found = {"doc_id": block.column("doc_id"), "ids": pa.array(joined, pa.binary())}
-        if by_id:
+        if digest:
+            found["decoded_sha256"] = pa.array([hashlib.sha256(join_pieces(ids, by_id.value).encode()).hexdigest() for ids in joined], pa.string())
+        if decoded:
             found["text"] = pa.array([join_pieces(ids, by_id.value) for ids in joined], pa.string())
         return pa.table(found)
 
     answers = (texts.mapInArrow(list_words, "block string, bucket int, words binary")
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, answer binary"))
     return with_answers(texts, answers, join_ids, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
-                        + ", text string" * decoded)
+                        + ", decoded_sha256 string" * digest + ", text string" * decoded)
 
 
 def distinct_words(texts: list[bytes]) -> set[bytes]:

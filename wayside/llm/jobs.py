@@ -64,9 +64,9 @@ def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = N
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    both = bpe.encode(Tables(spark, tables_dir).documents, tokenizer_definition(), decoded=True)
+    both = bpe.encode(Tables(spark, tables_dir).documents, tokenizer_definition(), digest=True)
     return both.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+                       "decoded_sha256")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
