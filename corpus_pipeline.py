@@ -39,9 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, four bytes an id, their number, and a digest of the text they decode to."""
-    both = bpe.encode(docs, tokenizer_definition(), decoded=True)
-    return both.select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-                       F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+    both = bpe.encode(docs, tokenizer_definition(), digest=True)
+    return both.select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), "decoded_sha256")
 
 
 STAGES = [
