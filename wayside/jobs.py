@@ -556,6 +556,13 @@ def nearest_osm_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.nearest_match(app, links.one_per_point(t.osm_objects))
 
 
+def nearest_counterparts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shrine point of either source with the nearest point of the other."""
+    t = Tables(spark, tables_dir)
+    app = models.duplicate_points(models.shrines(t.objects)).select("record_uid", "lat", "lon")
+    return links.nearest_counterparts(app, links.one_per_point(t.osm_objects))
+
+
 def app_vs_osm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point density of both sources on a 0.1-degree grid."""
     t = Tables(spark, tables_dir)

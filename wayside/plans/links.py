@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayside.functions import valid_coords
 from wayside.functions.geo import EARTH_RADIUS_M
 from wayside.operators.components import connected_components
+from wayside.operators.nearest import nearest_targets
 from wayside.operators.radius_join import radius_join
 from wayside.plans.models import DUPLICATE_RADIUS_M, duplicate_pairs, duplicate_points, duplicate_positions
 from wayside.session import checkpoint_root
@@ -72,6 +73,27 @@ def nearest_match(app_points: DataFrame, map_points: DataFrame, radius_m: float
             .select("record_uid", F.col("_best.b_id").alias("osm_id"), F.col("_best.d").alias("distance_m")))
 
 
+def nearest_counterparts(app_points: DataFrame, map_points: DataFrame) -> DataFrame:
+    """For every point of either source the nearest point of the other, however far away.
+
+    ``app_points`` has record_uid, lat, lon and ``map_points`` osm_id, lat,
+    lon. Output: pin_source, source_record_id, nearest_id, distance_m; the
+    last two are NULL if the other source has no points. Of equally near
+    points the smallest id wins (map points by number).
+    """
+    checkpoint_root(app_points.sparkSession)
+    none = F.lit(None)
+    points = (app_points.select(F.lit("app").alias("pin_source"), "lat", "lon", none.cast("long").alias("number"), F.col("record_uid").alias("text"))
+              .unionByName(map_points.select(F.lit("osm").alias("pin_source"), "lat", "lon", F.col("osm_id").alias("number"),
+                                             F.col("osm_id").cast("string").alias("text"))))
+    positions = points.groupBy("pin_source", "lat", "lon").agg(F.min(F.struct("number", "text")).alias("id")).checkpoint()
+    other = F.when(F.col("pin_source") == "app", "osm").otherwise("app")
+    nearest = nearest_targets(positions.select(other.alias("among"), "lat", "lon"),
+                              positions.select(F.col("pin_source").alias("among"), "lat", "lon", "id"))
+    return (points.withColumn("among", other).join(nearest, ["among", "lat", "lon"], "left")
+            .select("pin_source", F.col("text").alias("source_record_id"), F.col("id.text").alias("nearest_id"), "distance_m"))
+
+
 def duplicate_clusters(shrines_df: DataFrame) -> DataFrame:
     """Records linked through chains of duplicate pairs, grouped into components.
 
