@@ -26,6 +26,7 @@ from wayside.plans import (
     ingest,
     links,
     marts,
+    missed_edits,
     models,
     osm_audit,
     people,
@@ -385,6 +386,12 @@ def sync_cursor_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return osm_audit.cursor_history(Tables(spark, tables_dir).sync_log)
 
 
+def missed_edit_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of edit time that no map fetch covered, per enabled region."""
+    t = Tables(spark, tables_dir)
+    return missed_edits.missed_edit_windows(t.osm_payloads, t.sync_log, t.region_boxes, t.osm_nodes)
+
+
 def osm_counts_by_region_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stored map points per region and historic type."""
     return osm_audit.counts_by_region_type(Tables(spark, tables_dir).osm_objects)
