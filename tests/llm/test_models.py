@@ -127,11 +127,13 @@ def test_language_model_counts_and_gains(spark):
     assert lm.score_texts(docs.limit(0)).count() == 0
 
 
-def test_chances_add_up_to_one():
+def test_chances_add_up_to_one(spark):
     random_numbers = np.random.default_rng(1)
     net = lm.network(random_numbers.normal(size=2 * lm.EVENTS * lm.WIDTH + lm.CONTEXT * lm.WIDTH + lm.EVENTS))
-    before = np.tile(np.array([[5], [9]]), lm.EVENTS)
-    assert np.exp(lm.log_chances(net, np.arange(lm.EVENTS), before)).sum() == pytest.approx(1, abs=1e-3)
+    totals = lm.all_totals(spark, net)
+    for context in ([[5], [9]], [[0], [0]], [[lm.EVENTS - 1], [3]]):
+        before = np.tile(np.array(context), lm.EVENTS)
+        assert np.exp(lm.log_chances(net, totals, np.arange(lm.EVENTS), before)).sum() == pytest.approx(1, abs=1e-3)
     events, contexts = lm.contexts([np.array([3, 4], np.int32), np.array([], np.int32)])
     assert (events.tolist(), contexts.tolist()) == ([3, 4, 0, 0], [[0, 3, 4, 0], [0, 0, 3, 0]])
 

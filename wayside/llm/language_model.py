@@ -11,8 +11,9 @@ The network is log-bilinear: the vectors of the preceding words, weighted by
 position, add up to a predicted vector, whose products with the events'
 vectors are their scores. It learns by noise-contrastive estimation. Every
 partition trains on all of its own training text from shared parameters, which
-are then averaged by tokens seen, ``ROUNDS`` times. For scoring, matrix
-products over the distinct contexts of a block give exact normalisers.
+are then averaged by tokens seen, ``ROUNDS`` times. Contexts are pairs of
+events, so matrix products give the exact normaliser of every context once, and
+scoring looks them up.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.llm.storage import stored
@@ -231,26 +232,36 @@ def train(docs: DataFrame, frequent: list[bytes], event_counts: np.ndarray) -> N
     return network(net.flat())
 
 
-def log_chances(net: Network, events: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each event after its context, exactly normalised."""
-    keys = np.ravel_multi_index(tuple(before), (EVENTS,) * len(before))
-    distinct, places = np.unique(keys, return_inverse=True)
-    chosen = np.stack(np.unravel_index(distinct, (EVENTS,) * len(before)))
-    predicted = np.empty((len(distinct), WIDTH), np.float32)
-    totals = np.empty(len(distinct), np.float32)
-    for at in range(0, len(distinct), 1_024):
-        part = slice(at, at + 1_024)
-        predicted[part] = np.einsum("nbw,nw->bw", net.before[chosen[:, part]], net.positions)
-        scores = predicted[part] @ net.after.T
-        scores += net.constants
-        top = scores.max(axis=1, keepdims=True)
-        scores -= top
-        totals[part] = np.log(np.exp(scores, out=scores).sum(axis=1)) + top[:, 0]
+def context_totals(net: Network, nearest: int) -> np.ndarray:
+    """Logarithm of the summed scores of all events after ``nearest``, for every event before that."""
+    predicted = net.before[nearest] * net.positions[0] + net.before * net.positions[1]
+    scores = predicted @ net.after.T + net.constants
+    top = scores.max(axis=1, keepdims=True)
+    return np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
+
+
+def all_totals(spark: SparkSession, net: Network) -> np.ndarray:
+    """``context_totals`` of every context: a table of ``EVENTS`` rows and columns, worked out on the executors."""
+    parts = tuple(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = [context_totals(Network(*parts), event).astype(np.float32).tobytes() for event in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.binary())], ["id", "totals"])
+
+    rows = spark.range(EVENTS).mapInArrow(run, "id long, totals binary").orderBy("id").collect()
+    return np.stack([np.frombuffer(row["totals"], np.float32) for row in rows])
+
+
+def log_chances(net: Network, totals: np.ndarray, events: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each event after its context, exactly normalised by ``all_totals``."""
     own = np.empty(len(events), np.float32)
     for at in range(0, len(events), 50_000):
         part = slice(at, at + 50_000)
-        own[part] = np.einsum("bw,bw->b", predicted[places[part]], net.after[events[part]]) + net.constants[events[part]]
-    return own - totals[places]
+        context, event = before[:, part], events[part]
+        predicted = net.before[context[0]] * net.positions[0] + net.before[context[1]] * net.positions[1]
+        own[part] = np.einsum("bw,bw->b", predicted, net.after[event]) + net.constants[event] - totals[context[0], context[1]]
+    return own
 
 
 def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
@@ -282,6 +293,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
     event_counts[1:1 + len(common)] = [row["count"] for row in common]
     group_sizes = by_ending.sum(axis=0) + 1
     parts = tuple(train(texts, frequent, event_counts))
+    # EVENTS * EVENTS numbers of four bytes, at any corpus size.
+    totals = docs.sparkSession.sparkContext.broadcast(all_totals(docs.sparkSession, Network(*parts)))
     buckets = bucket_count(docs)
 
     def score(block: pa.Table, answers: dict[int, bytes]) -> pa.Table:
@@ -303,8 +316,7 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame
         starts = np.cumsum(lengths) - lengths
         line, before = contexts(lines)
         seen = np.concatenate(seen)
-        # One call for the whole block: the more tokens, the more of them share a context.
-        chances = log_chances(net, line, before).astype(np.float64)
+        chances = log_chances(net, totals.value, line, before).astype(np.float64)
         rare = line > FREQUENT
         chances[rare] += np.log((seen[rare] + 1) / group_sizes[line[rare] - 1 - FREQUENT])
         base = np.log10((seen + 1) / (train_tokens + train_words + 1))
