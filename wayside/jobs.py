@@ -437,13 +437,14 @@ def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """App records written once, clean ones and quarantined ones in folders of their own, with each record's issues."""
+    """App records in two tables: clean ones as they are, and the ids of quarantined ones with each record's issues."""
     t = Tables(spark, tables_dir)
     folder = work_folder(spark, "quarantine_bad_objects")
-    rows = reports.with_reasons(t.objects).withColumn("quarantined", F.size("reasons") > 0)
-    checked = SnapshotTable(spark, f"{folder}/checked", schema=rows.schema, partition_by=("quarantined",))
-    checked.write(rows)
-    return checked.read().where("quarantined").select("_uid", "reasons")
+    checked = reports.with_reasons(t.objects)
+    SnapshotTable(spark, f"{folder}/clean").write(checked.where(F.size("reasons") == 0).select(*t.objects.columns))
+    quarantine = SnapshotTable(spark, f"{folder}/quarantine")
+    quarantine.write(checked.where(F.size("reasons") > 0).select("_uid", "reasons"))
+    return quarantine.read()
 
 
 def user_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
