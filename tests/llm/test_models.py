@@ -17,7 +17,7 @@ from wayside.llm import language_model as lm
 from wayside.llm.bpe import decode, encode, encode_words, load_tokenizer, split_words
 from wayside.llm.jobs import tokenizer_definition
 from wayside.llm.quality import increasing, score_quality
-from wayside.llm.toxicity import drop_toxic, score_toxicity
+from wayside.llm.toxicity import drop_toxic, label_model, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +100,18 @@ def test_learnt_scores_hold_on_documents_not_learnt_from(spark, odd_docs):
         assert score(odd_docs.limit(0), labels).count() == 0
 
 
+def test_label_model_weighs_voters_by_their_votes_alone():
+    random_numbers = np.random.default_rng(5)
+    toxic = random_numbers.random(4_000) < 0.15
+    good = [np.where(toxic, random_numbers.random(4_000) < 0.6, random_numbers.random(4_000) < 0.001) for _ in range(6)]
+    votes = np.column_stack(good)
+    chance = label_model(votes)
+    assert ((chance > 0.5) == toxic).mean() > 0.99
+    repeated = label_model(np.column_stack([votes, votes[:, :1], votes[:, :1]]))
+    assert ((repeated > 0.5) == (chance > 0.5)).mean() > 0.999
+    assert label_model(np.zeros((5, 3))).max() < 0.1
+
+
 def test_increasing_keeps_order_and_means():
     assert increasing(np.array([0.1, 0.5, 0.3, 0.9]), np.ones(4)).tolist() == pytest.approx([0.1, 0.4, 0.4, 0.9])
 

@@ -1,13 +1,14 @@
 """Toxicity through weak supervision: many voters, a label model, a linear classifier.
 
-1. Voters. Word lists and patterns vote on a text: written ones, and lists of
-   words and word beginnings that stand out in the toxic examples. A single
-   list is often wrong and many repeat each other.
-2. Label model. Votes are modelled as drawn from one of two classes with their
-   own vote rates and a shared covariance. Expectation maximisation estimates
-   both, so accurate voters count more and correlated ones are not counted
-   twice. The examples' labels are one more voter. It yields a posterior label
-   for every example text.
+1. Voters. Each votes "toxic" on a text or abstains: written word lists and
+   patterns, words and word beginnings that stand out in the toxic examples,
+   and beginnings that several different words of a text share. The examples'
+   labels only choose the voters; they never vote.
+2. Label model. Votes are modelled as drawn from one of two classes.
+   Expectation maximisation estimates how often each voter votes in each class,
+   which is how accurate it is, and how voters correlate within the classes, so
+   that voters who repeat each other are not counted twice. It yields a
+   posterior label for every example text from its votes alone.
 3. Classifier. A logistic regression over the presence of the listed words and
    beginnings learns the posterior labels and scores every text.
 
@@ -30,8 +31,10 @@ from wayside.llm.sums import in_part
 from wayside.llm.texts import filter_texts, map_texts, words
 from wayside.llm.word_tables import pack, unpack
 
-#: Most labelled documents to learn from, and most words and beginnings to learn.
-EXAMPLES, ENTRIES, LISTS = 8_000, 800, 24
+#: Most labelled documents to learn from, most words and beginnings to learn, and most of them to vote.
+EXAMPLES, ENTRIES, VOTERS = 8_000, 800, 80
+#: Learnt voters that a toxic example should have, and how many new ones make up for a vote on another text.
+VOTES, WRONG_VOTE = 4, 5
 #: Lengths in bytes of the word beginnings, so that inflected and compound forms count together.
 BEGINNINGS = (4, 5, 6, 7)
 
@@ -61,10 +64,13 @@ Example = tuple[bytes, bytes, int]
 
 
 def terms(text_words: set[bytes]) -> set[bytes]:
-    """The words, and the beginnings of longer words, marked with a star."""
+    """The words, the beginnings of longer words (marked ``*``) and those that several words share (``**``)."""
     found = set(text_words)
     for length in BEGINNINGS:
-        found.update([word[:length] + b"*" for word in text_words if len(word) > length])
+        for start, count in Counter([word[:length] for word in text_words if len(word) > length]).items():
+            found.add(start + b"*")
+            if count > 1:
+                found.add(start + b"**")
     return found
 
 
@@ -89,18 +95,41 @@ def choose_terms(examples: list[Example]) -> list[bytes]:
     return sorted(telling, key=lambda term: (-telling[term], term))[:ENTRIES]
 
 
+def choose_voters(rows: np.ndarray, labels: np.ndarray) -> list[int]:
+    """Columns of 0/1 ``rows`` that together vote ``VOTES`` times on most toxic examples and seldom on others."""
+    toxic, wrong = rows[labels == 1], rows[labels == 0].sum(axis=0)
+    votes, chosen = np.zeros(len(toxic)), []
+    while len(chosen) < min(VOTERS, rows.shape[1]):
+        gain = (votes < VOTES) @ toxic - WRONG_VOTE * wrong
+        gain[chosen] = -1
+        best = int(gain.argmax())
+        if gain[best] < 3:
+            break
+        chosen.append(best)
+        votes += toxic[:, best]
+    return chosen
+
+
 def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """The posterior chance of class 1 for each row of 0/1 votes, from two classes with shared covariance."""
-    strength = votes.mean(axis=1)
-    chance = np.clip(strength / max(strength.max(), 1e-9), 0.02, 0.98)
+    """The posterior chance of class 1 for each row of 0/1 votes, where 0 abstains.
+
+    A row on which every voter abstains counts as a vote of its own kind. A
+    voter that no other ever agrees with is taken at its word, so voters should
+    be chosen for being seldom wrong.
+    """
+    none = ~votes.any(axis=1)
+    votes = np.column_stack([votes, none]).astype(np.float64)
+    chance = np.where(none, 0.02, 0.9)
     for _ in range(rounds):
         share = np.clip(chance.mean(), 1e-4, 1 - 1e-4)
-        high, low = (votes.T @ weight / weight.sum() for weight in (chance, 1 - chance))
+        high, low = ((votes.T @ weight + 0.1 * weight.mean()) / (weight.sum() + 0.2) for weight in (chance, 1 - chance))
         centred = votes - np.outer(chance, high) - np.outer(1 - chance, low)
-        covariance = centred.T @ centred / len(votes) + 0.01 * np.eye(votes.shape[1])
-        direction = np.linalg.solve(covariance, high - low)
-        log_odds = (votes - (high + low) / 2) @ direction + np.log(share / (1 - share))
-        chance = np.clip(1 / (1 + np.exp(-np.clip(log_odds, -30, 30))), 1e-6, 1 - 1e-6)
+        covariance = centred.T @ centred / len(votes)
+        spread = np.sqrt(np.diag(covariance)) + 1e-9
+        repeats = np.clip(covariance / np.outer(spread, spread), 0, 1) ** 2
+        np.fill_diagonal(repeats, 1)
+        log_odds = votes @ (np.log(high / low) / repeats.sum(axis=1)) + np.log(share / (1 - share))
+        chance = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return chance
 
 
@@ -126,21 +155,19 @@ def learn(examples: list[Example]) -> dict[bytes, float]:
     if not 0 < labels.sum() < len(labels):
         return {b"": 5.0 if labels.sum() else -5.0}
     known = choose_terms(examples)
-    # Learnt terms are dealt over lists, so that each list holds strong and weak ones.
-    lists = [set(known[start::LISTS]) for start in range(min(LISTS, len(known)))]
     written = [set(line.encode().split()) for line in LEXICONS.strip().splitlines()]
-    lists += written
     insults = set().union(*written)
     known += sorted(insults - set(known))
     place = {term: i for i, term in enumerate(known)}
     rows = np.zeros((len(examples), len(known)))
     votes = []
-    for row, (found, patterns, label) in zip(rows, examples, strict=True):
+    for row, (found, patterns, _) in zip(rows, examples, strict=True):
         own = terms(set(unpack(found)))
         row[[place[term] for term in own & place.keys()]] = 1
-        votes.append([*(not one.isdisjoint(own) for one in lists), *patterns, label])
+        votes.append([*(not one.isdisjoint(own) for one in written), *patterns])
+    votes = np.column_stack([rows[:, choose_voters(rows, labels)], np.array(votes)])
     expected = np.array([INSULT_WEIGHT if term in insults else 0.0 for term in known])
-    weights = logistic_weights(rows, label_model(np.array(votes, np.float64)), expected)
+    weights = logistic_weights(rows, label_model(votes), expected)
     return dict(zip([*known, b""], weights.tolist(), strict=True))
 
 
