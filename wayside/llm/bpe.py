@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 
 from wayside.llm.word_tables import bucket_count, pack, text_blocks, unpack, with_answers, word_cells
 
+#: Text that a task encodes and decodes at once.
+BLOCK_BYTES = 8 << 20
 #: A word that starts with this byte is taken as it stands; others follow a space, or start with their line break.
 PLAIN = b"\xfe"
 ASCII_SPACES = bytes(0x20 if b in b"\t\n\v\f\r\x1c\x1d\x1e\x1f" else b for b in range(256))
@@ -84,7 +86,7 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False, digest: bool
     buckets = bucket_count(docs)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in text_blocks(batches):
+        for block, table in text_blocks(batches, BLOCK_BYTES):
             cells = word_cells(distinct_words(table.column("text").to_pylist()), buckets)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * len(cells), pa.string()), pa.array(list(cells), pa.int32()),
@@ -113,7 +115,7 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False, digest: bool
     answers = (texts.mapInArrow(list_words, "block string, bucket int, words binary")
                .groupBy("bucket").applyInArrow(encode_bucket, "block string, bucket int, answer binary"))
     return with_answers(texts, answers, join_ids, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
-                        + ", decoded_sha256 string" * digest + ", text string" * decoded)
+                        + ", decoded_sha256 string" * digest + ", text string" * decoded, BLOCK_BYTES)
 
 
 def distinct_words(texts: list[bytes]) -> set[bytes]:

@@ -5,7 +5,8 @@ position. Documents are instead taken in blocks of up to ``BLOCK_BYTES`` of
 text. A block sends each of its distinct words once, sorted and compressed in
 cells (one per word bucket); the bucket's task sees each word of the corpus
 and answers every cell in the same word order; the answers meet the block's
-texts again, which travel once, compressed.
+texts again, which travel once, compressed. A task holds one block at a time,
+so smaller blocks need less memory and more exchange.
 
 Blocks are cut from the scan order of the documents, which is read twice, so
 the documents must come from stored files (or another repeatable source).
@@ -39,7 +40,7 @@ def unpack(packed: bytes) -> list[bytes]:
     return zstandard.ZstdDecompressor().decompress(packed).split(MARK)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[str, pa.Table]]:
     """The rows of a task in named blocks; the last column holds the texts."""
     task, number, kept, size = TaskContext.get().partitionId(), 0, [], 0
     for batch in batches:
@@ -47,7 +48,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Tab
             part = batch.slice(at, 1_000)
             kept.append(part)
             size += part.column(part.num_columns - 1).nbytes
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield f"{task}-{number}", pa.Table.from_batches(kept)
                 number, kept, size = number + 1, [], 0
     if kept:
@@ -70,15 +71,15 @@ def bucket_count(docs: DataFrame) -> int:
 
 
 def with_answers(docs: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, dict[int, bytes]], pa.Table],
-                 schema: str) -> DataFrame:
+                 schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``finish(block, answers by bucket)`` for every block of ``docs``, whose last column holds the texts.
 
-    ``answers`` has ``block, bucket, answer``.
+    ``answers`` has ``block, bucket, answer``, from blocks of the same ``block_bytes``.
     """
     names = docs.columns
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in text_blocks(batches):
+        for block, table in text_blocks(batches, block_bytes):
             others = pa.concat_arrays(table.select(names[:-1]).to_struct_array().chunks)
             rows = pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), others)
             yield pa.RecordBatch.from_arrays([pa.array([block]), rows, pa.array([pack(table.column(-1).to_pylist())])],
