@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from wayside.operators.nearest import nearest_targets
 from wayside.plans.links import nearest_counterparts
 
 
@@ -39,3 +40,16 @@ def test_a_source_without_counterparts(spark):
     app = spark.createDataFrame([("r", 1.0, 2.0)], "record_uid string, lat double, lon double")
     found = nearest_counterparts(app, spark.createDataFrame([], "osm_id long, lat double, lon double"))
     assert [tuple(row) for row in found.collect()] == [("app", "r", None, None)]
+
+
+def test_points_in_many_parts_are_shuffled_a_few_times(spark):
+    rng = random.Random(4)
+    spots = lambda n: [(50 + rng.gauss(0, 0.1), 20 + rng.gauss(0, 0.1)) for _ in range(n)] + [(-40.0, 170.0 + rng.random())]
+    queries, targets = spots(300), spots(200)
+    found = nearest_targets(spark.createDataFrame([("t", *at) for at in queries], "among string, lat double, lon double"),
+                            spark.createDataFrame([("t", *at, i) for i, at in enumerate(targets)], "among string, lat double, lon double, id long"),
+                            part_rows=20, seen_every=8)
+    rows = {(row["lat"], row["lon"]): row["id"] for row in found.collect()}
+    assert rows == {at: min(range(len(targets)), key=lambda i: metres(at, targets[i])) for at in queries}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") + plan.count("Window") <= 4
