@@ -66,3 +66,10 @@ def test_only_benchmark_passages_are_cut(spark):
     wanted = {0: f"{few}. End", 1: f"{many}. End", 3: texts[3], 4: "a ", 5: "", 6: None}
     assert {row["doc_id"]: tuple(row)[1:] for row in cut.collect()} == {
         i: (text, None if text is None else len(text), "kept") for i, text in wanted.items()}
+
+
+def test_documents_pass_one_python_worker_per_task(spark):
+    benchmark = spark.createDataFrame([(i, f"item number {i} of several") for i in range(20)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "item number 3 of several"), (2, "own words")], "doc_id int, text string")
+    for found in (cut_benchmark_text(docs, benchmark), find_benchmark_text(docs, benchmark, part_words=10)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1

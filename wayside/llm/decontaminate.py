@@ -7,23 +7,26 @@ benchmark. Wherever that length reaches the window (13 words), or a shorter
 item stands there in full, the words are hit.
 
 The automaton holds at most two states per benchmark word and is broadcast.
-A benchmark of more than ``part_words`` words is dealt into several automata
-that the documents pass one after another, so each broadcast stays bounded.
+A benchmark of more than ``part_words`` words is dealt into several automata,
+so each broadcast stays bounded. One Python worker per task reads a document,
+searches it with every automaton and, if asked to, cuts it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayside.llm.texts import WORDS, words
 
 WINDOW = 13
+#: Benchmark words that one automaton holds, roughly.
+PART_WORDS = 500_000
 SPAN = "array<struct<first:int,last:int>>"
 
 
@@ -136,7 +139,7 @@ def _automata(benchmark: DataFrame, window: int, part_words: int) -> Iterator[Au
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = 20,
-                        part_words: int = 500_000) -> DataFrame:
+                        part_words: int = PART_WORDS) -> DataFrame:
     """Benchmark passages in every whole text of ``docs(doc_id, text)``.
 
     ``benchmark(item_id, text)`` holds the items. The result keeps the columns
@@ -146,10 +149,25 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     empty texts have no words, items without words never occur, an item
     without an id marks words but is not listed, repeated items count once.
     """
-    marked = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPAN),
-                               "items": F.array().cast("array<string>")})
-    for automaton in _automata(benchmark, window, part_words):
-        marked = _mark(marked, docs.sparkSession.sparkContext.broadcast(tuple(automaton)))
+    search = _searcher(docs.sparkSession, benchmark, window, part_words)
+    text_at = docs.columns.index("text")
+    as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
+    found_columns = {"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPAN), "items": F.array().cast("array<string>")}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = search()
+        for batch in batches:
+            found = [find(text or b"") for text in batch.column(text_at).to_pylist()]
+            columns = {"n_words": [n_words for n_words, _, _ in found],
+                       "spans": [[{"first": a, "last": b} for a, b in spans] for _, spans, _ in found],
+                       "items": [sorted(items) for _, _, items in found]}
+            for name, values in columns.items():
+                place = batch.schema.get_field_index(name)
+                batch = batch.set_column(place, name, pa.array(values, batch.schema.field(place).type))
+            yield batch
+
+    marked = as_bytes.withColumns(found_columns)
+    marked = marked.mapInArrow(run, marked.schema).withColumn("text", F.col("text").cast("string"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"] + 1)
     return (marked.withColumn("n_hit", n_hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
@@ -163,53 +181,48 @@ def cut_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     hit. A document that loses all its words goes; all others stay, with
     their other columns as they were.
     """
-    names = {name: f"column {place}" for place, name in enumerate(docs.columns) if name != "text"}
-    marked = find_benchmark_text(docs.withColumnsRenamed(names), benchmark, window, one_in)
-    long_spans = F.filter("spans", lambda s: s["last"] - s["first"] + 1 >= window)
-    left = (marked.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
-            .withColumn("spans", F.when(F.col("contaminated"), F.col("spans")).otherwise(long_spans))
-            .drop("n_words", "items", "n_hit", "contaminated"))
-    clean = _cut(left).drop("spans").withColumnsRenamed({new: old for old, new in names.items()})
-    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
-
-
-def _cut(docs: DataFrame) -> DataFrame:
-    """``docs`` with the words of ``spans`` cut from ``text``."""
-    text_at, spans_at = docs.columns.index("text"), docs.columns.index("spans")
+    search = _searcher(docs.sparkSession, benchmark, window)
+    text_at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = search()
         for batch in batches:
-            rows = zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist(), strict=True)
-            texts = [cut_words(text, [(s["first"], s["last"]) for s in spans]) if spans else text for text, spans in rows]
-            yield batch.set_column(text_at, "text", pa.array(texts, pa.binary()))
+            texts, stays = [], []
+            for text in batch.column(text_at).to_pylist():
+                n_words, spans, _ = find(text or b"")
+                n_hit = sum(last - first + 1 for first, last in spans)
+                if n_hit * one_in < n_words:
+                    spans = [(first, last) for first, last in spans if last - first + 1 >= window]
+                stays.append(n_hit == 0 or n_hit < n_words)
+                texts.append(cut_words(text, spans) if spans and stays[-1] else text)
+            yield batch.set_column(text_at, "text", pa.array(texts, pa.binary())).filter(pa.array(stays, pa.bool_()))
 
     as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
-    return as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))
+    clean = as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
-def _mark(docs: DataFrame, shared) -> DataFrame:
-    """``docs`` with the spans and items of one automaton added to those already there."""
-    text_at = docs.columns.index("text")
+def _searcher(spark: SparkSession, benchmark: DataFrame, window: int,
+              part_words: int = PART_WORDS) -> Callable[[], Callable[[bytes], tuple[int, list[tuple[int, int]], set[str]]]]:
+    """Starts, in a task, the search of a text: its number of words, the hit word spans and the items that occur."""
+    shared = [spark.sparkContext.broadcast(tuple(automaton)) for automaton in _automata(benchmark, window, part_words)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
-        for batch in batches:
-            counts, all_spans, all_items = [], [], []
-            before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
-            for text, (spans, items) in zip(batch.column(text_at).to_pylist(), before, strict=True):
-                found = words(text or b"")
+    def start() -> Callable[[bytes], tuple[int, list[tuple[int, int]], set[str]]]:
+        automata = [part.value for part in shared]
+
+        def find(text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
+            found = words(text)
+            spans: list[tuple[int, int]] = []
+            items: set[str] = set()
+            for automaton in automata:
                 hit, names = find_windows(found, automaton)
-                counts.append(len(found))
-                all_spans.append(_union(hit, [(s["first"], s["last"]) for s in spans]))
-                all_items.append(sorted(names.union(items)))
-            for name, values in (("n_words", counts), ("items", all_items),
-                                 ("spans", [[{"first": a, "last": b} for a, b in spans] for spans in all_spans])):
-                place = batch.schema.get_field_index(name)
-                batch = batch.set_column(place, name, pa.array(values, batch.schema.field(place).type))
-            yield batch
+                spans = _union(hit, spans)
+                items |= names
+            return len(found), spans, items
 
-    as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
-    return as_bytes.mapInArrow(run, as_bytes.schema).withColumn("text", F.col("text").cast("string"))
+        return find
+
+    return start
 
 
 def _union(spans: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tuple[int, int]]:
