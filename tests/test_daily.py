@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayside import jobs, schemas
 from wayside.functions.periods import utc_date
-from wayside.plans.daily import EPOCH, load_osm_days
+from wayside.plans.daily import EPOCH, load_object_days, load_osm_days
 from wayside.plans.ingest import OBJECTS_SPEC, load_osm_payloads, load_records
 from wayside.sources.store import AppendLog, SnapshotTable
 
@@ -70,3 +70,18 @@ def test_a_map_day_stopped_before_its_summary_counts_once(spark, tmp_path):
     summary = load_osm_days(payloads, boxes, target, log, staging, quarantine, runs).collect()
     assert [tuple(row) for row in summary] == [(day, None, 1, 1, "2026-06-02T01:00:00Z")]
     assert log.read().count() == 1
+
+
+def test_a_record_day_stores_only_the_rows_it_changes(spark, tmp_path):
+    # Records and changes are made up for the test.
+    columns = "_id bigint, _uid string, _createdAt timestamp_ntz, _updatedAt timestamp_ntz, Place string"
+    old, stamp = dt.datetime(2025, 1, 1), lambda day: dt.datetime(2026, 6, day)
+    spark.createDataFrame([(i, uid, old, stamp(1), uid) for i, uid in enumerate("abc")], columns).write.parquet(f"{tmp_path}/seed")
+    changes = spark.createDataFrame(
+        [(0, "a", stamp(2), stamp(2), "a2", stamp(2)), (3, "d", stamp(2), stamp(2), "d2", stamp(2)),
+         (0, "a", stamp(3), stamp(3), "a3", stamp(3)), (1, "b", stamp(3), stamp(1), "late", stamp(3))], f"{columns}, _landed_at timestamp")
+    target = SnapshotTable(spark, f"{tmp_path}/objects", seed=f"{tmp_path}/seed")
+    stored = load_object_days(changes, target, SnapshotTable(spark, f"{tmp_path}/staging")).collect()
+    assert sorted((row["_uid"], row["Place"], row["_createdAt"]) for row in stored) == [
+        ("a", "a3", old), ("b", "b", old), ("c", "c", old), ("d", "d2", stamp(2))]
+    assert [spark.read.parquet(path).count() for _, path in target.versions()] == [2, 1]

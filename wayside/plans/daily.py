@@ -34,11 +34,14 @@ def on_day(landed: str, day: dt.date) -> Column:
 
 def load_object_days(changes: DataFrame, target: SnapshotTable, staging: SnapshotTable,
                      spec: ingest.RecordSpec = ingest.OBJECTS_SPEC) -> DataFrame:
-    """One record load per landing day; returns the stored records after the last one."""
+    """One record load per landing day; returns the stored records after the last one.
+
+    Each day adds its changed rows to the stored table, which reads as the merged one.
+    """
     for day in landed_days(changes, spec.landed):
         number = (day - EPOCH).days
         if (target.latest_version() or 0) < number:
-            ingest.load_records(changes.where(on_day(spec.landed, day)), target, staging, spec, number)
+            ingest.load_record_changes(changes.where(on_day(spec.landed, day)), target, staging, spec, number)
     return target.read().select(*spec.schema.fieldNames())
 
 
