@@ -124,3 +124,17 @@ def test_split_fetch_days_give_the_same_points_and_log(spark, sf0001, tmp_path):
         return rows(table), rows(log.read())
 
     assert run("split", 1) == run("whole", 10)
+
+
+def test_a_micro_batch_stores_only_the_rows_it_changes(spark, tmp_path):
+    # Records and changes are made up for the test.
+    stored = [(i, uid, dt.datetime(2025, 1, 1), dt.datetime(2026, 6, 1, 12), uid) for i, uid in enumerate("abc")]
+    columns = "_id bigint, _uid string, _createdAt timestamp_ntz, _updatedAt timestamp_ntz, Place string"
+    spark.createDataFrame(stored, columns).write.parquet(f"{tmp_path}/seed")
+    spark.createDataFrame([_change("a", 1, 2, "a1"), _change("b", 1, 1, "same stamp")],
+                          f"{columns}, _landed_at timestamp").coalesce(1).write.parquet(f"{tmp_path}/landing/1")
+    target = SnapshotTable(spark, f"{tmp_path}/t", seed=f"{tmp_path}/seed")
+    run = object_stream.upsert_object_stream(spark, f"{tmp_path}/landing/*", "*.parquet", target, f"{tmp_path}/ck",
+                                             AppendLog(spark, f"{tmp_path}/days"))
+    assert sorted(row["Place"] for row in run.table.collect()) == ["a1", "b", "c"]
+    assert [spark.read.parquet(path).count() for _, path in target.versions()] == [1]
